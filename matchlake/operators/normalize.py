@@ -60,6 +60,11 @@ def _col(keys: tuple[str, ...]):
     return c
 
 
+def _size(c):
+    """Element count of a list; 0 for NULL whatever the legacy size setting."""
+    return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))
+
+
 def _check_unique(names: list[str], what: str) -> None:
     seen: set[str] = set()
     for n in names:
@@ -81,34 +86,39 @@ def flatten_parent(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def child_frame(df: DataFrame, leaf: Leaf, key: str = "match_id") -> DataFrame:
-    """Child table of one list path: element fields, then the parent key."""
+def child_frame(df: DataFrame, leaf: Leaf, key: str = "match_id", carry: tuple[str, ...] = ()) -> DataFrame:
+    """Child table of one list path: element fields, then the parent key.
+
+    ``carry`` names parent columns kept after the key (such as a batch id
+    that an incremental load orders by).
+    """
     elem = leaf.dtype.elementType
     parent_key = blank_to_null(F.col(key)).alias(key)
     if isinstance(elem, T.StructType):
         if key in elem.fieldNames():
             raise ValueError(f"elements of {leaf.dotted} have their own {key!r}")
-        exploded = df.select(F.explode(_col(leaf.keys)).alias("_e"), parent_key)
+        exploded = df.select(F.explode(_col(leaf.keys)).alias("_e"), parent_key, *carry)
         fields = [
             blank_to_null_deep(F.col("_e")[f.name], f.dataType).alias(f.name) for f in elem.fields
         ]
-        return exploded.select(*fields, key)
+        return exploded.select(*fields, key, *carry)
     return df.select(
-        blank_to_null_deep(F.explode(_col(leaf.keys)), elem).alias("value"), parent_key
+        blank_to_null_deep(F.explode(_col(leaf.keys)), elem).alias("value"), parent_key, *carry
     )
 
 
-def explode_children(df: DataFrame, key: str = "match_id") -> dict[str, DataFrame]:
+def explode_children(df: DataFrame, key: str = "match_id", carry: tuple[str, ...] = ()) -> dict[str, DataFrame]:
     """One child table per list path of ``df``, named by the path joined with '_'."""
     lists = [lf for lf in leaf_paths(df.schema) if lf.is_list]
     _check_unique([lf.column for lf in lists], "list")
-    return {lf.column: child_frame(df, lf, key) for lf in lists}
+    return {lf.column: child_frame(df, lf, key, carry) for lf in lists}
 
 
-def normalize(df: DataFrame, key: str = "match_id", root: str = "matches") -> dict[str, DataFrame]:
+def normalize(df: DataFrame, key: str = "match_id", root: str = "matches",
+              carry: tuple[str, ...] = ()) -> dict[str, DataFrame]:
     """Parent table under ``root`` and one child table per list."""
     tables = {root: flatten_parent(df)}
-    children = explode_children(df, key)
+    children = explode_children(df, key, carry)
     if root in children:
         raise ValueError(f"a list path is named like the parent table {root!r}")
     tables.update(children)
@@ -122,7 +132,7 @@ def list_sizes(df: DataFrame) -> DataFrame:
     """
     lists = [lf for lf in leaf_paths(df.schema) if lf.is_list]
     aggs = [
-        F.coalesce(F.sum(F.coalesce(F.size(_col(lf.keys)), F.lit(0)).cast("long")), F.lit(0)).alias(lf.column)
+        F.coalesce(F.sum(_size(_col(lf.keys)).cast("long")), F.lit(0)).alias(lf.column)
         for lf in lists
     ]
     wide = df.agg(*aggs)
@@ -159,7 +169,9 @@ class VariantLayout:
         declared = leaf_paths(schema.RECORD)
         leaves = [lf.keys for lf in declared if not lf.is_list]
         lists = [lf.keys for lf in declared if lf.is_list]
-        known = set(leaves) | set(lists)
+        # Every declared path keeps its declared role: a wrong-kind value there
+        # (an object given as [], a list given as text) adds no column or table.
+        known = {tuple(p.split(".")) for p in schema.declared_kinds()}
         extra_leaves, extra_lists = [], []
         for row in sorted(kinds, key=lambda r: r["path"]):
             keys = tuple(row["path"].split("."))
@@ -175,39 +187,40 @@ class VariantLayout:
 _DECLARED_ELEMENTS = {lf.keys: lf.dtype.elementType for lf in leaf_paths(schema.RECORD) if lf.is_list}
 
 
-def variant_parent(records: DataFrame, layout: VariantLayout, keep: list[str] | None = None) -> DataFrame:
-    """Parent table of record variants: one text column per leaf path."""
-    keep = keep or []
+def variant_parent(records: DataFrame, layout: VariantLayout, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Parent table of record variants: one text column per leaf path, then ``carry``."""
     names = [("_".join(k)) for k in layout.leaves]
     _check_unique(names, "leaf")
     cols = [blank_to_null(resp.variant_text(F.col("record"), k)).alias(n) for k, n in zip(layout.leaves, names)]
-    return records.select(*keep, *cols)
+    return records.select(*cols, *carry)
 
 
-def variant_child(records: DataFrame, keys: tuple[str, ...], key: str = "match_id") -> DataFrame:
+def variant_child(records: DataFrame, keys: tuple[str, ...], key: str = "match_id",
+                  carry: tuple[str, ...] = ()) -> DataFrame:
     """Child table of one list path of record variants.
 
     Declared lists give their element fields; other lists give each element's
     text as ``value``. An absent or non-array list gives no rows.
     """
     parent_key = blank_to_null(resp.variant_text(F.col("record"), (key,))).alias(key)
-    exploded = records.select(F.explode(resp.variant_list(F.col("record"), keys)).alias("_e"), parent_key)
+    exploded = records.select(F.explode(resp.variant_list(F.col("record"), keys)).alias("_e"), parent_key, *carry)
     elem = _DECLARED_ELEMENTS.get(keys)
     if isinstance(elem, T.StructType):
         st = resp.element_struct(F.col("_e"), elem.fieldNames())
-        return exploded.select(st.alias("_s"), key).select(
-            *[blank_to_null(F.col("_s")[f]).alias(f) for f in elem.fieldNames()], key
+        return exploded.select(st.alias("_s"), key, *carry).select(
+            *[blank_to_null(F.col("_s")[f]).alias(f) for f in elem.fieldNames()], key, *carry
         )
-    return exploded.select(blank_to_null(F.try_variant_get("_e", "$", "string")).alias("value"), key)
+    return exploded.select(blank_to_null(F.try_variant_get("_e", "$", "string")).alias("value"), key, *carry)
 
 
 def variant_normalize(records: DataFrame, layout: VariantLayout, key: str = "match_id",
-                      root: str = "matches") -> dict[str, DataFrame]:
-    tables = {root: variant_parent(records, layout)}
+                      root: str = "matches", carry: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """Parent table and one child table per list path of record variants."""
+    tables = {root: variant_parent(records, layout, carry)}
     names = ["_".join(k) for k in layout.lists]
     _check_unique(names + [root], "list")
     for keys, name in zip(layout.lists, names):
-        tables[name] = variant_child(records, keys, key)
+        tables[name] = variant_child(records, keys, key, carry)
     return tables
 
 
