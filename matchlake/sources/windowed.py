@@ -16,6 +16,7 @@ executor at request time, and error messages name only the window id.
 from __future__ import annotations
 
 import json
+import sys
 import time
 import urllib.parse
 import urllib.request
@@ -179,6 +180,11 @@ def fetch_feed(spark: SparkSession, plan_path: str, transport) -> DataFrame:
     match_date (text as given) and ``record``, the whole record as nested
     columns of the declared shape (unknown keys stay in ``record_json``).
     """
+    from pyspark import cloudpickle
+
+    # Ship this module's code with the source, so executors need not have
+    # the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     cls = source_class(transport)
     spark.dataSource.register(cls)
     raw = spark.read.format(cls.name()).option("plan", plan_path).load()
