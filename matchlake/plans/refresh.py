@@ -100,9 +100,10 @@ def export_reports(spark: SparkSession, reports: dict[str, DataFrame], target: s
 
 
 def _feed_models(spark: SparkSession, root: str, job: str) -> tuple[dict[str, DataFrame], str]:
+    """Models over the landed feed's current records, written once as a table and shared."""
     folder = run_dir(spark, job)
     current = materialize(spark, current_feed(spark, root), f"{folder}/_current")
-    return transform(spark, current, f"{folder}/warehouse"), folder
+    return M.build_models(current), folder
 
 
 def analytics_reports_export(spark: SparkSession, root: str) -> DataFrame:

@@ -33,10 +33,12 @@ def save_model(spark: SparkSession, name: str, df: DataFrame, folder: str) -> Da
     read with the model's own schema and put back in its column order.
     """
     path = f"{folder}/{name}"
-    w = df.write.mode("overwrite")
     if name == "fact_matches":
-        w = w.partitionBy(*FACT_PARTITIONS)
-    w.parquet(path)
+        # Rows of a season go to few tasks, so each season folder gets few
+        # files; AQE splits a season too big for one task and merges small ones.
+        df.hint("rebalance", *FACT_PARTITIONS).write.mode("overwrite").partitionBy(*FACT_PARTITIONS).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return read_model(spark, path, df.schema)
 
 
