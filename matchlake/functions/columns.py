@@ -16,7 +16,7 @@ INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 # Calendar date text.
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Kick-off text: hours and minutes, optionally seconds.
-TIME_TEXT = r"^\s*([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?\s*$"
+TIME_TEXT = r"^\s*([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?\s*$"
 
 
 def _fail(what: str, value: Column) -> Column:

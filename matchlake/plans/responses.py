@@ -7,7 +7,6 @@ across overlapping windows are kept.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,7 +96,7 @@ def feed_json_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _nodes(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    recs = accepted_records(spark, root).select(*RECORD_ID, "record").persist(StorageLevel.MEMORY_AND_DISK)
+    recs = accepted_records(spark, root).select(*RECORD_ID, "record").checkpoint()
     return recs, S.record_nodes(recs, RECORD_ID)
 
 
@@ -219,7 +218,7 @@ def extract_load(spark: SparkSession, root: str, target: str, max_length: int |
     check_windows(plan, responses)
     recs = S.decode_records(S.classify_responses(responses))
     recs = recs.join(plan.select("window_id"), "window_id", "left_semi")
-    recs = recs.select(*RECORD_ID, "requested_at", "record").persist(StorageLevel.MEMORY_AND_DISK)
+    recs = recs.select(*RECORD_ID, "requested_at", "record").checkpoint()
     tables = staging_tables(recs)
     if max_length is not None:
         tables = N.enforce_max_length(tables, max_length)
@@ -234,5 +233,5 @@ def extract_load_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def staging_length_check(spark: SparkSession, root: str, limit: int = 255) -> DataFrame:
     """Staged text values longer than ``limit`` code points, per table, column and match."""
-    recs = accepted_records(spark, root).select(*RECORD_ID, "record").persist(StorageLevel.MEMORY_AND_DISK)
+    recs = accepted_records(spark, root).select(*RECORD_ID, "record").checkpoint()
     return N.long_values(staging_tables(recs), limit)

@@ -9,7 +9,6 @@ in Python.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,14 +92,14 @@ def record_nodes(records: DataFrame, id_cols: list[str], max_depth: int = 64) ->
     Returns ``id_cols``, ``path`` (keys joined with '.'), ``kind`` (``object``,
     ``array``, ``string``, ``number``, ``boolean`` or ``null``) and ``value``.
     Objects are entered, arrays are not. Each level is one explode of the
-    previous level's objects; the loop ends at the first level without
-    objects, so it runs as many Spark jobs as the records are deep.
+    previous level's objects, checkpointed to the shared folder so the next
+    level starts from written data; the loop ends at the first level
+    without objects, so it runs as many Spark jobs as the records are deep.
     """
     frontier = records.select(
         *id_cols, F.lit(None).cast("string").alias("path"), F.col("record").alias("value")
     ).where(_variant_get(F.col("value"), "$", "map<string,variant>").isNotNull())
     levels: list[DataFrame] = []
-    cached: list[DataFrame] = []
     for _ in range(max_depth):
         children = frontier.select(
             *id_cols,
@@ -111,8 +110,7 @@ def record_nodes(records: DataFrame, id_cols: list[str], max_depth: int = 64) ->
             F.concat_ws(".", "path", "key").alias("path"),
             "value",
         ).withColumn("kind", _kind(F.col("value")))
-        children = children.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(children)
+        children = children.checkpoint()
         levels.append(children)
         frontier = children.where(F.col("kind") == "object").select(*id_cols, "path", "value")
         if frontier.isEmpty():

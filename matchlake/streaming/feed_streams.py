@@ -155,7 +155,7 @@ def ingest_responses(spark: SparkSession, root: str, folder: str, max_files: int
     def sink(batch: DataFrame, epoch: int) -> None:
         quarantine_rejected(spark, batch, f"{folder}/_quarantine")
         recs = S.decode_records(S.classify_responses(batch)).select(
-            "response_id", "element_index", F.col("requested_at").alias("received_at"), "record")
+            "response_id", "element_index", F.col("requested_at").alias("received_at"), "record").checkpoint()
         if recs.isEmpty():
             return
         nodes = S.record_nodes(recs, ["response_id", "element_index"])

@@ -13,10 +13,10 @@ from tests.season import CARDS, GOALS, LINEUPS, MATCHES, feed, records
 def test_strict_integer_and_kickoff(spark):
     df = spark.createDataFrame([(" 12 ",), ("+7",), (None,), ("-3",)], "t string")
     assert [r[0] for r in df.select(strict_integer(F.col("t"))).collect()] == [12, 7, None, -3]
-    times = spark.createDataFrame([("15:00",), ("9:05",), ("21:30:15",), (None,)], "t string")
+    times = spark.createDataFrame([("15:00",), ("09:05",), ("21:30:15",), (None,)], "t string")
     assert [r[0] for r in times.select(kickoff_time(F.col("t"))).collect()] == [
         "15:00:00", "09:05:00", "21:30:15", None]
-    for bad in ("Final", "1.5", ""):
+    for bad in ("Final", "1.5", ""):  # not integer text
         with pytest.raises(Exception):
             spark.createDataFrame([(bad,)], "t string").select(strict_integer(F.col("t"))).collect()
     with pytest.raises(Exception):
