@@ -78,7 +78,7 @@ def feed_json_scan(spark: SparkSession, root: str) -> DataFrame:
     """One row per record: ids, key text fields, list sizes and whether it has a venue object."""
     recs = accepted_records(spark, root)
     typed = S.typed_records(recs.withColumn(
-        "has_venue", S.F.try_variant_get("record", "$['venue']", "map<string,variant>").isNotNull()
+        "has_venue", F.try_variant_get("record", "$['venue']", "map<string,variant>").isNotNull()
     ), RECORD_ID + ["has_venue"])
     lineup = F.col("lineup")
     lineups = None
