@@ -42,9 +42,26 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+# Folders this process created with run_dir; only paths inside them are ever overwritten.
+_OWN_DIRS: set[str] = set()
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
-    return f"{shared_dir(spark)}/matchlake/{job}-{uuid.uuid4().hex[:12]}"
+    d = f"{shared_dir(spark)}/matchlake/{job}-{uuid.uuid4().hex[:12]}"
+    _OWN_DIRS.add(d)
+    return d
+
+
+def own_dir(path: str) -> bool:
+    """Whether ``path`` lies inside a folder this process made with :func:`run_dir`."""
+    return any(path == d or path.startswith(d + "/") for d in _OWN_DIRS)
+
+
+def guard_overwrite(path: str) -> None:
+    """Refuse to replace anything outside this process's own run folders."""
+    if not own_dir(path):
+        raise PermissionError(f"refusing to replace {path}: it is not inside a folder made by this run")
 
 
 def counts_frame(spark: SparkSession, rows: list[tuple], names: list[str], types: list[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchlake.operators import models as M
 from matchlake.operators import reports as R
 from matchlake.operators.current import current_records
-from matchlake.plans.common import current_feed, run_dir
+from matchlake.plans.common import current_feed, guard_overwrite, run_dir
 from matchlake.plans.warehouse import materialize, save_model
 
 # CSV options that make a report file read back unchanged: quotes doubled
@@ -78,6 +78,7 @@ def write_report(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     ``partition_by`` is clustered by its groups and sorted inside each by
     ``order``, so each group's file holds its rows in report order.
     """
+    guard_overwrite(path)
     w = df
     if partition_by:
         w = df.repartition(*partition_by).sortWithinPartitions(*partition_by, *order)

@@ -125,12 +125,12 @@ def feed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
     declared = spark.createDataFrame(sorted(schema.declared_kinds().items()), "path string, declared string")
     per_kind = nodes.groupBy("path", "kind").agg(F.count(F.lit(1)).alias("n"))
     per_path = per_kind.groupBy("path").agg(F.sum("n").alias("present"))
-    total = recs.agg(F.count(F.lit(1)).alias("total"))
+    total = recs.count()
     undeclared = per_path.join(declared, "path", "left_anti").select(
         "path", F.lit("undeclared").alias("issue"), F.col("present").alias("record_count"))
-    missing = declared.join(per_path, "path", "left").crossJoin(total).select(
+    missing = declared.join(per_path, "path", "left").select(
         "path", F.lit("missing").alias("issue"),
-        (F.col("total") - F.coalesce(F.col("present"), F.lit(0))).alias("record_count"),
+        (F.lit(total) - F.coalesce(F.col("present"), F.lit(0))).alias("record_count"),
     )
     wrong = per_kind.join(declared, "path").where(
         (F.col("kind") != F.col("declared")) & (F.col("kind") != "null")

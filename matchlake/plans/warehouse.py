@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from matchlake.operators import models as M
 from matchlake.operators import reports as R
-from matchlake.plans.common import current_feed, run_dir
+from matchlake.plans.common import current_feed, guard_overwrite, run_dir
 
 # Partition columns of the written fact_matches table.
 FACT_PARTITIONS = ("league_id", "league_year")
@@ -21,6 +21,7 @@ FACT_PARTITIONS = ("league_id", "league_year")
 
 def materialize(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as Parquet under ``folder`` and return the table read back."""
+    guard_overwrite(folder)
     df.write.mode("overwrite").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
@@ -33,6 +34,7 @@ def save_model(spark: SparkSession, name: str, df: DataFrame, folder: str) -> Da
     read with the model's own schema and put back in its column order.
     """
     path = f"{folder}/{name}"
+    guard_overwrite(path)
     if name == "fact_matches":
         # Rows of a season go to few tasks, so each season folder gets few
         # files; AQE splits a season too big for one task and merges small ones.

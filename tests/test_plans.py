@@ -20,7 +20,7 @@ def test_models_and_reports_stay_in_the_jvm(spark):
     plans.append(_plan(R.league_table_as_of_round(m["fact_matches"], m["dim_teams"])))
     for p in plans:
         assert "PythonUDF" not in p and "BatchEvalPython" not in p and "ArrowEvalPython" not in p
-        assert "CartesianProduct" not in p
+        assert "CartesianProduct" not in p and "NestedLoopJoin" not in p
 
 
 def test_current_record_is_limited_map_side(spark):
