@@ -107,3 +107,57 @@ SELECT match_id, received_at, batch_id, nullif(match_status, '') AS match_status
 FROM match_feed
 QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY received_at DESC) = 1
 """
+
+
+def _child_sql(table: str, path: str, fields: list[str]) -> str:
+    cols = ", ".join(f"nullif(e.{f}, '') AS {f}" for f in fields)
+    return (f"SELECT '{table}' AS table_name, {cols}, nullif(match_id, '') AS match_id "
+            f"FROM (SELECT match_id, unnest({path}) AS e FROM match_feed)")
+
+
+_LINEUP_FIELDS = ["lineup_player", "lineup_number", "lineup_position", "player_key"]
+
+STAGING_CARDS = _child_sql("cards", "cards", [
+    "time", "home_fault", "card", "away_fault", "info", "home_player_id", "away_player_id", "score_info_time"])
+
+STAGING_COACHES = " UNION ALL ".join(
+    _child_sql(f"lineup_{s}_coach", f"lineup.{s}.coach", _LINEUP_FIELDS) for s in ("home", "away"))
+
+STAGING_SUBSTITUTIONS = " UNION ALL ".join(
+    _child_sql(f"substitutions_{s}", f"substitutions.{s}", ["time", "substitution", "substitution_player_id"])
+    for s in ("home", "away"))
+
+# Every non-list leaf of the landed rows, blanks as NULL; landing columns as they are.
+_PARENT_TEXT = [
+    "country_id", "country_name", "league_id", "league_name", "league_year", "match_date", "match_status",
+    "match_time", "match_hometeam_id", "match_hometeam_name", "match_hometeam_score", "match_awayteam_id",
+    "match_awayteam_name", "match_awayteam_score", "match_hometeam_halftime_score",
+    "match_awayteam_halftime_score", "match_hometeam_extra_score", "match_awayteam_extra_score",
+    "match_hometeam_penalty_score", "match_awayteam_penalty_score", "match_hometeam_ft_score",
+    "match_awayteam_ft_score", "match_hometeam_system", "match_awayteam_system", "match_live", "match_round",
+    "match_stadium", "match_referee", "team_home_badge", "team_away_badge",
+]
+FEED_FLATTEN_PARENT = ("SELECT nullif(match_id, '') AS match_id, batch_id, received_at, "
+                       + ", ".join(f"nullif({c}, '') AS {c}" for c in _PARENT_TEXT) + " FROM match_feed")
+
+_CHILD_PATHS = [("goalscorer", "goalscorer"), ("cards", "cards"),
+                ("substitutions_home", "substitutions.home"), ("substitutions_away", "substitutions.away")] + [
+    (f"lineup_{s}_{n}", f"lineup.{s}.{n}") for s in ("home", "away")
+    for n in ("starting_lineups", "substitutes", "coach")]
+
+FEED_EXPLODE_CHILDREN = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(coalesce(sum(len({p})), 0) AS BIGINT) AS row_count FROM match_feed"
+    for t, p in _CHILD_PATHS)
+
+# Per table, the rows of the first batch that holds each match.
+STAGING_INCREMENTAL_APPEND = (
+    "WITH f AS (SELECT match_id, min(batch_id) AS b FROM match_feed GROUP BY 1) "
+    "SELECT 'matches' AS table_name, count(*) AS row_count FROM match_feed m JOIN f "
+    "ON m.match_id = f.match_id AND m.batch_id = f.b"
+    + "".join(
+        f""" UNION ALL SELECT '{t}', count(*) FROM (
+          WITH c AS (SELECT match_id, batch_id FROM (SELECT match_id, batch_id, unnest({p}) FROM match_feed)),
+          f AS (SELECT match_id, min(batch_id) AS b FROM c GROUP BY 1)
+          SELECT 1 FROM c JOIN f ON c.match_id = f.match_id AND c.batch_id = f.b)"""
+        for t, p in _CHILD_PATHS)
+)
