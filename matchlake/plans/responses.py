@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.functions.lineage import cut_lineage
 from matchlake import schema
 from matchlake.functions.columns import blank_to_null, is_date_text, is_integer_text, is_time_text
 from matchlake.operators import normalize as N
@@ -96,7 +97,7 @@ def feed_json_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _nodes(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    recs = accepted_records(spark, root).select(*RECORD_ID, "record").checkpoint()
+    recs = cut_lineage(accepted_records(spark, root).select(*RECORD_ID, "record"))
     return recs, S.record_nodes(recs, RECORD_ID)
 
 
@@ -218,7 +219,7 @@ def extract_load(spark: SparkSession, root: str, target: str, max_length: int |
     check_windows(plan, responses)
     recs = S.decode_records(S.classify_responses(responses))
     recs = recs.join(plan.select("window_id"), "window_id", "left_semi")
-    recs = recs.select(*RECORD_ID, "requested_at", "record").checkpoint()
+    recs = cut_lineage(recs.select(*RECORD_ID, "requested_at", "record"))
     tables = staging_tables(recs)
     if max_length is not None:
         tables = N.enforce_max_length(tables, max_length)
@@ -233,5 +234,5 @@ def extract_load_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def staging_length_check(spark: SparkSession, root: str, limit: int = 255) -> DataFrame:
     """Staged text values longer than ``limit`` code points, per table, column and match."""
-    recs = accepted_records(spark, root).select(*RECORD_ID, "record").checkpoint()
+    recs = cut_lineage(accepted_records(spark, root).select(*RECORD_ID, "record"))
     return N.long_values(staging_tables(recs), limit)

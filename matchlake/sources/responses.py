@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchlake.functions.lineage import cut_lineage
 from matchlake import schema
 
 REASONS = ("http_status", "malformed", "not_array", "ok")
@@ -110,7 +111,7 @@ def record_nodes(records: DataFrame, id_cols: list[str], max_depth: int = 64) ->
             F.concat_ws(".", "path", "key").alias("path"),
             "value",
         ).withColumn("kind", _kind(F.col("value")))
-        children = children.checkpoint()
+        children = cut_lineage(children)
         levels.append(children)
         frontier = children.where(F.col("kind") == "object").select(*id_cols, "path", "value")
         if frontier.isEmpty():
@@ -151,3 +152,19 @@ def element_struct(elem: Column, fields: list[str]) -> Column:
     """A list element as a struct of text fields."""
     ddl = T.StructType([T.StructField(f, T.StringType()) for f in fields]).simpleString()
     return _variant_get(elem, "$", ddl)
+
+
+def read_feed_files(spark, paths: str | list[str]) -> DataFrame:
+    """Records of landed JSON files, each file one array of match records.
+
+    Each file is read whole as one body and decoded like a provider
+    response: one row per element (``file``, ``element_index``, ``record``
+    variant). A file that is not one complete JSON array fails the read.
+    """
+    bodies = spark.read.option("wholetext", "true").text(paths).select(
+        F.input_file_name().alias("file"), F.col("value").alias("body"), F.lit(200).alias("status_code"))
+    c = classify_responses(bodies)
+    bad = c.where(~F.col("accepted")).select("file").limit(1).collect()
+    if bad:
+        raise ValueError(f"not a JSON array of records: {bad[0]['file']}")
+    return decode_records(c, ["file"])

@@ -20,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.functions.lineage import cut_lineage
 from matchlake import schema
 from matchlake.functions.columns import blank_to_null
 from matchlake.operators import models as M
@@ -154,8 +155,8 @@ def ingest_responses(spark: SparkSession, root: str, folder: str, max_files: int
 
     def sink(batch: DataFrame, epoch: int) -> None:
         quarantine_rejected(spark, batch, f"{folder}/_quarantine")
-        recs = S.decode_records(S.classify_responses(batch)).select(
-            "response_id", "element_index", F.col("requested_at").alias("received_at"), "record").checkpoint()
+        recs = cut_lineage(S.decode_records(S.classify_responses(batch)).select(
+            "response_id", "element_index", F.col("requested_at").alias("received_at"), "record"))
         if recs.isEmpty():
             return
         nodes = S.record_nodes(recs, ["response_id", "element_index"])

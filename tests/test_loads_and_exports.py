@@ -94,3 +94,26 @@ def test_streaming_state_survives_restart_and_any_split(spark, scratch):
     got = {r.match_id: (r.received_at, r.match_status) for r in state.collect()}
     assert len(got) == 6
     assert got["103"] == (dt.datetime(2023, 5, 1), "Awarded")
+
+
+def test_load_modes(spark, scratch):
+    tables = N.normalize(feed(spark), carry=("batch_id",))
+    t = f"{scratch}/staging"
+    assert loads.load(spark, tables, t, "replace")["goalscorer"] == 8
+    assert loads.load(spark, tables, t, "create")["goalscorer"] == 0
+    assert loads.load(spark, tables, t, "incremental")["goalscorer"] == 0
+    assert loads.load(spark, tables, t, "append")["goalscorer"] == 8
+    assert spark.read.parquet(f"{t}/goalscorer").count() == 16
+
+
+def test_json_files_read_as_records(spark, scratch):
+    import json as _json
+
+    from matchlake.sources.responses import read_feed_files, typed_records
+
+    recs = [{k: v for k, v in r.items() if k not in ("batch_id", "received_at")} for r in records()]
+    p = f"{scratch}/landed"
+    spark.createDataFrame([(_json.dumps(recs[:4]),), (_json.dumps(recs[4:]),)], "value string") \
+        .repartition(2).write.text(p)
+    got = typed_records(read_feed_files(spark, p), ["file", "element_index"])
+    assert sorted(r.match_id for r in got.collect()) == ["101", "102", "103", "104", "105", "106"]
