@@ -126,7 +126,7 @@ def fact_match_goalscorers(current: DataFrame, own_goal_marker: str = OWN_GOAL_M
     )
 
 
-def _stacked_lists(current: DataFrame, lists: list[tuple[str, str, str]], extra: dict[str, Column]) -> DataFrame:
+def stacked_lists(current: DataFrame, lists: list[tuple[str, str, str]], extra: dict[str, Column]) -> DataFrame:
     """Elements of several lineup lists in one pass: (side, list, tag) per list.
 
     ``extra`` maps output names to record-level columns carried along.
@@ -156,7 +156,7 @@ COACH_LISTS = [("home", "coach", "COACH"), ("away", "coach", "COACH")]
 
 def fact_match_player_lineups(current: DataFrame) -> DataFrame:
     """Every starting and substitute list element, tagged by type and side."""
-    s = _stacked_lists(current, LINEUP_LISTS, {"match_id": F.col("match_id")})
+    s = stacked_lists(current, LINEUP_LISTS, {"match_id": F.col("match_id")})
     mid = blank_to_null(F.col("match_id"))
     key = blank_to_null(F.col("e")["player_key"])
     return s.select(
@@ -225,7 +225,7 @@ def dim_teams(current: DataFrame) -> DataFrame:
 
 
 def _person_variants(current: DataFrame, lists: list[tuple[str, str, str]], with_number: bool) -> DataFrame:
-    s = _stacked_lists(
+    s = stacked_lists(
         current, lists,
         {"_home": _t("match_hometeam_id"), "_away": _t("match_awayteam_id"), "match_date": _t("match_date")},
     )

@@ -180,7 +180,7 @@ def approx_distinct_players_by_season(spark: SparkSession, root: str, rsd: float
     so a league holding most of the rows costs no more than the others.
     """
     cur = current_feed(spark, root)
-    s = M._stacked_lists(cur, M.LINEUP_LISTS, {
+    s = M.stacked_lists(cur, M.LINEUP_LISTS, {
         "league_id": blank_to_null(F.col("league_id")),
         "league_year": blank_to_null(F.col("league_year")),
     })

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.lineage import cut_lineage
 from matchlake import schema
 from matchlake.functions.columns import blank_to_null, is_date_text, is_integer_text, is_time_text
+from matchlake.functions.lineage import cut_lineage
 from matchlake.operators import normalize as N
 from matchlake.operators.relational import anti_join_null_safe
+from matchlake.plans import storage
 from matchlake.plans.common import read_plan, read_responses, run_dir, table_counts
 from matchlake.plans.warehouse import materialize
 from matchlake.sources import responses as S
@@ -53,19 +54,12 @@ def quarantine_rejected(spark: SparkSession, responses: DataFrame, path: str) ->
         "response_id", "window_id", "requested_at", "status_code", "reason", "body"
     )
     new = rejected
-    if _exists(spark, path):
+    if storage.exists(spark, path):
         new = anti_join_null_safe(rejected, spark.read.parquet(path), "response_id")
     new.write.mode("append").parquet(path)
     return rejected
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def response_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine table of rejected responses, built twice to show a rerun adds nothing."""
     path = f"{run_dir(spark, 'response_quarantine')}/quarantine"
@@ -81,16 +75,19 @@ def feed_json_scan(spark: SparkSession, root: str) -> DataFrame:
     typed = S.typed_records(recs.withColumn(
         "has_venue", F.try_variant_get("record", "$['venue']", "map<string,variant>").isNotNull()
     ), RECORD_ID + ["has_venue"])
+    def size(c: Column) -> Column:
+        return F.when(c.isNotNull(), F.size(c))
+
     lineup = F.col("lineup")
     lineups = None
     for side in schema.SIDES:
         for lst in ("starting_lineups", "substitutes"):
-            sz = F.size(lineup[side][lst])
+            sz = size(lineup[side][lst])
             lineups = sz if lineups is None else lineups + sz
     return typed.select(
         "response_id", "element_index", "match_id", "match_round", "match_time",
-        F.size("goalscorer").alias("goal_count"),
-        F.size("cards").alias("card_count"),
+        size(F.col("goalscorer")).alias("goal_count"),
+        size(F.col("cards")).alias("card_count"),
         lineups.alias("lineup_count"),
         "has_venue",
     )

@@ -7,7 +7,7 @@ from matchlake.functions.columns import kickoff_time, strict_integer
 from matchlake.operators import models as M
 from matchlake.operators.current import current_records
 from matchlake.sources import responses as S
-from tests.season import CARDS, GOALS, LINEUPS, MATCHES, feed, records
+from tests.season import LINEUPS, feed, records
 
 
 def test_strict_integer_and_kickoff(spark):

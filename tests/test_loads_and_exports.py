@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from matchlake import schema
 from matchlake.operators import normalize as N

@@ -10,7 +10,6 @@ from matchlake.operators import models as M
 from matchlake.operators import reports as R
 from matchlake.operators.current import current_records
 from matchlake.plans import loads, responses
-from matchlake.sources import responses as S
 from matchlake.sources import windowed as W
 from tests.season import feed, records
 
@@ -117,7 +116,7 @@ def test_distinct_player_estimate_within_five_percent(spark, data_dir):
     est = {(r.league_id, r.league_year): r.players_estimate
            for r in landed.approx_distinct_players_by_season(spark, root).collect()}
     cur = current_records(landed.read_feed(spark, root))
-    s = M._stacked_lists(cur, M.LINEUP_LISTS, {"league_id": F.col("league_id"), "league_year": F.col("league_year")})
+    s = M.stacked_lists(cur, M.LINEUP_LISTS, {"league_id": F.col("league_id"), "league_year": F.col("league_year")})
     exact = {(r.league_id, r.league_year): r.n for r in s.groupBy("league_id", "league_year").agg(
         F.count_distinct(F.nullif(F.col("e")["player_key"], F.lit(""))).alias("n")).collect()}
     assert set(est) == set(exact)
