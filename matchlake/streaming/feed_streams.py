@@ -25,7 +25,6 @@ from matchlake.functions.columns import blank_to_null
 from matchlake.functions.lineage import cut_lineage
 from matchlake.operators import models as M
 from matchlake.operators import reports as R
-from matchlake.operators.relational import first_row_per_key
 from matchlake.plans import storage
 from matchlake.plans.common import run_dir
 from matchlake.sources.tables import read_table
@@ -67,14 +66,15 @@ def current_state_stream(feed: DataFrame) -> DataFrame:
 
 
 def merge_current(spark: SparkSession, updates: DataFrame, path: str) -> DataFrame:
-    """Merge updated current records into the versioned current-state table at ``path``.
+    """Merge updated current records into the current-state table at ``path``.
 
-    Keeps the latest ``received_at`` per match, so replays and any batch order
-    give the same table.
+    Keeps the latest ``received_at`` per match, so replays and any batch
+    order give the same table; only the season buckets the updates touch
+    are rewritten (see :func:`matchlake.plans.loads.upsert`).
     """
-    cur = storage.read_latest(spark, path, updates.schema)
-    pool = updates if cur is None else cur.unionByName(updates)
-    return storage.write_version(spark, first_row_per_key(pool, ["match_id"], [F.col("received_at").desc()]), path)
+    from matchlake.plans.loads import upsert
+
+    return upsert(spark, path, updates, order=[F.col("received_at").desc()])
 
 
 def maintain_current(spark: SparkSession, root: str, folder: str,
@@ -89,7 +89,9 @@ def maintain_current(spark: SparkSession, root: str, folder: str,
 
     run_stream(current_state_stream(read_stream(spark, root, "match_feed", max_files)), sink,
                f"{folder}/_checkpoint")
-    latest = storage.read_latest(spark, state_path)
+    from matchlake.plans.loads import read_state
+
+    latest = read_state(spark, state_path)
     if latest is None:
         latest = spark.createDataFrame([], schema.LANDED)
     return latest

@@ -116,3 +116,26 @@ def test_json_files_read_as_records(spark, scratch):
         .repartition(2).write.text(p)
     got = typed_records(read_feed_files(spark, p), ["file", "element_index"])
     assert sorted(r.match_id for r in got.collect()) == ["101", "102", "103", "104", "105", "106"]
+
+
+def test_upsert_rewrites_touched_buckets_and_follows_moves(spark, scratch):
+    import glob
+
+    a = records(received=dt.datetime(2023, 1, 1))
+    lone = records(received=dt.datetime(2023, 1, 1), league_year="2021/2022")[:1]
+    lone[0]["match_id"] = "201"
+    other = records(received=dt.datetime(2023, 1, 1), league_year="2019/2020")[:1]
+    other[0]["match_id"] = "301"
+    path = f"{scratch}/state"
+    loads.upsert(spark, path, loads.feed_candidates(feed(spark, a + lone + other)))
+    local = path.removeprefix("file:")
+    bucket_of = {r.league_year: r.b for r in feed(spark, a + lone + other).select(
+        "league_year", loads.season_bucket().alias("b")).distinct().collect()}
+    untouched = sorted(glob.glob(f"{local}/_bucket={bucket_of['2019/2020']}/*.parquet"))
+    moved = records(received=dt.datetime(2023, 3, 1), league_year="2030/2031")[:1]
+    moved[0]["match_id"] = "201"
+    state = loads.upsert(spark, path, loads.feed_candidates(feed(spark, moved)))
+    rows = state.where("match_id = '201'").collect()
+    assert len(rows) == 1 and rows[0].league_year == "2030/2031"
+    assert state.count() == 8
+    assert sorted(glob.glob(f"{local}/_bucket={bucket_of['2019/2020']}/*.parquet")) == untouched
