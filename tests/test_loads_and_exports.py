@@ -129,13 +129,12 @@ def test_upsert_rewrites_touched_buckets_and_follows_moves(spark, scratch):
     path = f"{scratch}/state"
     loads.upsert(spark, path, loads.feed_candidates(feed(spark, a + lone + other)))
     local = path.removeprefix("file:")
-    bucket_of = {r.league_year: r.b for r in feed(spark, a + lone + other).select(
-        "league_year", loads.season_bucket().alias("b")).distinct().collect()}
-    untouched = sorted(glob.glob(f"{local}/_bucket={bucket_of['2019/2020']}/*.parquet"))
+    bucket_of = {"2019/2020": "2019%2F2020"}
+    untouched = sorted(glob.glob(f"{local}/_season={bucket_of['2019/2020']}/*.parquet"))
     moved = records(received=dt.datetime(2023, 3, 1), league_year="2030/2031")[:1]
     moved[0]["match_id"] = "201"
     state = loads.upsert(spark, path, loads.feed_candidates(feed(spark, moved)))
     rows = state.where("match_id = '201'").collect()
     assert len(rows) == 1 and rows[0].league_year == "2030/2031"
     assert state.count() == 8
-    assert sorted(glob.glob(f"{local}/_bucket={bucket_of['2019/2020']}/*.parquet")) == untouched
+    assert untouched and sorted(glob.glob(f"{local}/_season={bucket_of['2019/2020']}/*.parquet")) == untouched
