@@ -181,14 +181,15 @@ def castable_records(records: DataFrame) -> DataFrame:
     return records.join(bad, RECORD_ID, "left_anti")
 
 
-def check_windows(plan: DataFrame, responses: DataFrame) -> None:
+def check_windows(plan: DataFrame, classified_responses: DataFrame) -> None:
     """Fail when a planned window was tried and none of its tries was accepted.
 
-    Only the number of such windows reaches the driver; the message names no
-    request parameter.
+    Takes responses already passed through ``classify_responses``. Only the
+    number of such windows reaches the driver; the message names no request
+    parameter.
     """
-    c = S.classify_responses(responses)
-    per_window = c.groupBy("window_id").agg(F.max(F.col("accepted").cast("int")).alias("ok"))
+    per_window = classified_responses.groupBy("window_id").agg(
+        F.max(F.col("accepted").cast("int")).alias("ok"))
     failed = plan.select("window_id").join(per_window, "window_id").where(F.col("ok") == 0).count()
     if failed:
         raise RuntimeError(f"{failed} planned window(s) have no accepted response")
@@ -212,10 +213,12 @@ def extract_load(spark: SparkSession, root: str, target: str, max_length: int |
     Each staging table is replaced as a whole. With ``max_length`` a text
     value longer than that many characters fails the load.
     """
-    plan, responses = read_plan(spark, root), read_responses(spark, root)
-    check_windows(plan, responses)
-    recs = S.decode_records(S.classify_responses(responses))
-    recs = recs.join(plan.select("window_id"), "window_id", "left_semi")
+    plan = read_plan(spark, root)
+    # Bodies are parsed once; the window check and the decoding share the result.
+    c = cut_lineage(S.classify_responses(read_responses(spark, root)).select(
+        "response_id", "window_id", "league_id", "requested_at", "accepted", "records"))
+    check_windows(plan, c)
+    recs = S.decode_records(c).join(plan.select("window_id"), "window_id", "left_semi")
     recs = cut_lineage(recs.select(*RECORD_ID, "requested_at", "record"))
     tables = staging_tables(recs)
     if max_length is not None:
