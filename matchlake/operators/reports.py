@@ -60,7 +60,7 @@ def _standing_order(collation: str | None) -> list[Column]:
     ]
 
 
-def _reference_totals(views: DataFrame, keys: Sequence[str], win: int, draw: int) -> DataFrame:
+def _per_side_totals(views: DataFrame, keys: Sequence[str], win: int, draw: int) -> DataFrame:
     """Per-side sums added together; a side without a win or draw has NULL points."""
     aggs: list[Column] = []
     for side, flag in (("h", F.col("is_home")), ("a", ~F.col("is_home"))):
@@ -104,7 +104,7 @@ def league_table(facts: DataFrame, teams: DataFrame, win: int = 3, draw: int = 1
                  collation: str | None = None) -> DataFrame:
     """Standings: position, team_name, played, won, draw, lost, goals, points.
 
-    The default follows the reference rules: per-side sums are added, a side
+    By default per-side sums are added: a side
     without any win or draw makes the points NULL (and sorts first), and a
     team needs finished rows on both sides. ``complete=True`` counts a loss
     as 0 points and keeps one-sided teams. Teams without a dimension row are
@@ -112,7 +112,7 @@ def league_table(facts: DataFrame, teams: DataFrame, win: int = 3, draw: int = 1
     """
     by = list(by)
     views = _team_views(facts, status, by)
-    totals = (_complete_totals if complete else _reference_totals)(views, by, win, draw)
+    totals = (_complete_totals if complete else _per_side_totals)(views, by, win, draw)
     named = totals.join(_team_names(teams), "team_id")
     ranked = rank_rows(named, by, _standing_order(collation), "position")
     return ranked.select(*by, "position", *STANDING_COLUMNS)

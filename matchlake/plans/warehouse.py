@@ -105,7 +105,7 @@ def _season(by_season: bool) -> tuple[str, ...]:
 
 
 def league_table(spark: SparkSession, root: str, by_season: bool = False, complete: bool = False) -> DataFrame:
-    """Standings from fact_matches and dim_teams (reference rules unless ``complete``)."""
+    """Standings from fact_matches and dim_teams (per-side rules unless ``complete``)."""
     w = Warehouse(spark, root, "league_table")
     return R.league_table(w["fact_matches"], w["dim_teams"], by=_season(by_season), complete=complete)
 

@@ -66,7 +66,7 @@ STANDING = ("position", "team_name", "matches_played", "won", "draw", "lost", "g
             "goals_conceded", "points")
 
 
-def test_league_table_reference_rules(built):
+def test_league_table_per_side_rules(built):
     m, _ = built
     t = R.league_table(m["fact_matches"], m["dim_teams"]).orderBy("position")
     assert rows(t, *STANDING) == [
