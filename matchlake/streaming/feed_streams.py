@@ -9,22 +9,24 @@ files were consumed, so a stopped stream resumes where it left off.
 Current records use Spark's streaming aggregation: the state store keeps,
 per match, the row with the latest ``received_at`` (no watermark, so late
 rows are never dropped), and each micro-batch emits only the matches it
-changed. Those are merged into a current-state table; the report views are
-then rebuilt from that table.
+changed. Those are merged into a current-state table partitioned by season
+year, and the reports, kept in season-partitioned tables too, are rebuilt
+only for the seasons a micro-batch touched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake import schema
-from matchlake.functions.columns import blank_to_null
+from matchlake.functions.columns import blank_to_null, strict_integer
 from matchlake.functions.lineage import cut_lineage
 from matchlake.operators import models as M
 from matchlake.operators import reports as R
+from matchlake.plans import loads as L
 from matchlake.plans import storage
 from matchlake.plans.common import run_dir
 from matchlake.sources.tables import read_table
@@ -69,37 +71,38 @@ def merge_current(spark: SparkSession, updates: DataFrame, path: str) -> DataFra
     """Merge updated current records into the current-state table at ``path``.
 
     Keeps the latest ``received_at`` per match, so replays and any batch
-    order give the same table; only the season buckets the updates touch
-    are rewritten (see :func:`matchlake.plans.loads.upsert`).
+    order give the same table; only the season partitions the updates touch
+    are rewritten (see :func:`matchlake.plans.loads.upsert_seasons`).
     """
-    from matchlake.plans.loads import upsert
-
-    return upsert(spark, path, updates, order=[F.col("received_at").desc()])
+    return L.upsert(spark, path, updates, order=[F.col("received_at").desc()])
 
 
 def maintain_current(spark: SparkSession, root: str, folder: str,
-                     on_state: Callable[[DataFrame], None] | None = None, max_files: int | None = None) -> DataFrame:
-    """Stream the landed feed into the current-state table; returns the final state."""
+                     on_batch: Callable[[DataFrame, list[str]], None] | None = None,
+                     max_files: int | None = None) -> DataFrame:
+    """Stream the landed feed into the current-state table; returns the final state.
+
+    ``on_batch`` is called after each merge with the new state and the
+    season partitions the merge rewrote.
+    """
     state_path = f"{folder}/current"
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        state = merge_current(spark, batch, state_path)
-        if on_state is not None:
-            on_state(state)
+        state, touched = L.upsert_seasons(spark, state_path, batch, order=[F.col("received_at").desc()])
+        if on_batch is not None and touched:
+            on_batch(state, touched)
 
     run_stream(current_state_stream(read_stream(spark, root, "match_feed", max_files)), sink,
                f"{folder}/_checkpoint")
-    from matchlake.plans.loads import read_state
-
-    latest = read_state(spark, state_path)
+    latest = L.read_state(spark, state_path)
     if latest is None:
         latest = spark.createDataFrame([], schema.LANDED)
     return latest
 
 
-def streaming_match_state(spark: SparkSession, root: str) -> DataFrame:
+def streaming_match_state(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Current state per match from the landed feed read as a stream."""
-    state = maintain_current(spark, root, run_dir(spark, "streaming_match_state"))
+    state = maintain_current(spark, root, run_dir(spark, "streaming_match_state"), max_files=max_files)
     return state.select(
         "match_id", "received_at", "batch_id",
         blank_to_null(F.col("match_status")).alias("match_status"),
@@ -108,36 +111,79 @@ def streaming_match_state(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _report_stream(spark: SparkSession, root: str, job: str,
-                   build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Keep a report current: rebuild it from the current-state table after every micro-batch."""
-    folder = run_dir(spark, job)
-    report_path = f"{folder}/report"
+def _season_of_facts() -> Column:
+    """Season partition of a fact row (its league_year was blank-nulled)."""
+    return F.coalesce(F.col("league_year"), F.lit("none")).alias(L.BUCKET)
 
-    def refresh(state: DataFrame) -> None:
-        storage.write_version(spark, build(state), report_path)
 
-    maintain_current(spark, root, folder, refresh)
-    out = storage.read_latest(spark, report_path)
-    return out
+def _renamed_team_seasons(spark: SparkSession, state: DataFrame, teams_path: str) -> tuple[DataFrame, list[str]]:
+    """Rebuild dim_teams; return it and the seasons of teams whose name changed since the last batch.
 
+    A newly landed old record can give a team an earlier name, which then
+    shows in every season the team played, not only in the record's own.
+    """
+    previous = storage.read_latest(spark, teams_path)
+    teams = storage.write_version(spark, M.dim_teams(state), teams_path)
+    if previous is None:
+        return teams, []
+    n, p = teams.alias("n"), previous.alias("p")
+    renamed = n.join(p, F.col("n.id").eqNullSafe(F.col("p.id")), "full_outer").where(
+        ~F.col("n.team_name").eqNullSafe(F.col("p.team_name"))
+    ).select(F.coalesce(F.col("n.id"), F.col("p.id")).alias("id"))
+    sides = state.select(
+        L.season_bucket().alias(L.BUCKET),
+        F.explode(F.array(
+            strict_integer(blank_to_null(F.col("match_hometeam_id")), "int", "team id"),
+            strict_integer(blank_to_null(F.col("match_awayteam_id")), "int", "team id"),
+        )).alias("id"),
+    )
+    hit = sides.join(renamed, sides["id"].eqNullSafe(renamed["id"]), "left_semi").select(L.BUCKET).distinct()
+    return teams, sorted(r[0] for r in hit.collect())
 
-def _standings(state: DataFrame) -> DataFrame:
-    return R.league_table(M.fact_matches(state), M.dim_teams(state), by=R.SEASON, complete=True)
 
+def streaming_league_table(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """Corrected per-season standings kept current while landed records stream in.
 
-def _referee_cards(state: DataFrame) -> DataFrame:
-    return R.referee_cards(M.fact_matches(state), M.fact_match_cards(state))
+    The standings live in a table partitioned by season year. After each
+    micro-batch only the seasons the merge touched, and the seasons of teams
+    whose dimension name changed, are recomputed and replaced.
+    """
+    folder = run_dir(spark, "streaming_league_table")
+    report, teams_path = f"{folder}/report", f"{folder}/teams"
 
+    def refresh(state: DataFrame, touched: list[str]) -> None:
+        teams, renamed = _renamed_team_seasons(spark, state, teams_path)
+        seasons = sorted(set(touched) | set(renamed))
+        part = state.where(L.season_bucket().isin(seasons))
+        table = R.league_table(M.fact_matches(part), teams, by=R.SEASON, complete=True)
+        L.replace_season_partitions(spark, table.withColumn(L.BUCKET, _season_of_facts()), report, seasons)
 
-def streaming_league_table(spark: SparkSession, root: str) -> DataFrame:
-    """Corrected per-season standings kept current while landed records stream in."""
-    return _report_stream(spark, root, "streaming_league_table", _standings)
+    maintain_current(spark, root, folder, refresh, max_files)
+    return L.read_season_table(spark, report)
 
 
-def streaming_referee_cards(spark: SparkSession, root: str) -> DataFrame:
-    """Cards per referee kept current; a newer record of a match replaces its cards."""
-    return _report_stream(spark, root, "streaming_referee_cards", _referee_cards)
+def streaming_referee_cards(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """Cards per referee kept current; a newer record of a match replaces its cards.
+
+    Card counts are kept per (season, referee) in a table partitioned by
+    season year; each micro-batch recounts only the seasons it touched, and
+    the report sums the seasons.
+    """
+    folder = run_dir(spark, "streaming_referee_cards")
+    counts = f"{folder}/counts"
+
+    def refresh(state: DataFrame, touched: list[str]) -> None:
+        part = state.where(L.season_bucket().isin(touched))
+        per_match = M.fact_match_cards(part).groupBy("match_id").agg(F.count("card_id").alias("n"))
+        facts = M.fact_matches(part).select("match_id", "referee", _season_of_facts())
+        per_season = facts.join(per_match, "match_id").groupBy(L.BUCKET, "referee").agg(
+            F.sum("n").cast("long").alias("count"))
+        L.replace_season_partitions(spark, per_season, counts, touched)
+
+    maintain_current(spark, root, folder, refresh, max_files)
+    c = L.read_season_table(spark, counts)
+    return c.groupBy("referee").agg(F.sum("count").cast("long").alias("count")).orderBy(
+        F.col("count").desc(), F.col("referee").asc_nulls_last())
 
 
 def ingest_responses(spark: SparkSession, root: str, folder: str, max_files: int | None = None) -> dict[str, DataFrame]:

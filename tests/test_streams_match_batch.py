@@ -25,3 +25,28 @@ def test_stream_ingest_equals_batch_load_into_empty_staging(spark, data_dir, scr
     appended = loads._apply_responses(spark, root, scratch)
     assert {n: c for n, c in streamed.items() if n != "quarantine"} == appended
     assert streamed["quarantine"] == responses.response_quarantine(spark, root).count()
+
+
+def test_streamed_reports_follow_a_late_rename_across_seasons(spark, scratch):
+    import datetime as dt
+
+    from matchlake.operators import models as M
+    from matchlake.operators import reports as R
+    from matchlake.operators.current import current_records
+    from tests.season import feed, records
+
+    current = records(received=dt.datetime(2023, 6, 1))
+    # An older season's record lands later and gives team 1 an earlier name.
+    old_matches = [("90", "2021-09-01", "1", "Finished", 1, "Alder Town", 4, "Dune", "1", "0", "Ames")]
+    late = records(matches=old_matches, goals=[], cards=[], lineups=[], league_year="2021/2022",
+                   received=dt.datetime(2023, 7, 1))
+    src = f"{scratch}/src"
+    feed(spark, current).coalesce(1).write.parquet(f"{src}/match_feed.parquet")
+    feed(spark, late).coalesce(1).write.mode("append").parquet(f"{src}/match_feed.parquet")
+    got = FS.streaming_league_table(spark, src, max_files=1)
+    cur = current_records(feed(spark, current + late))
+    want = R.league_table(M.fact_matches(cur), M.dim_teams(cur), by=R.SEASON, complete=True)
+    assert _bag(got) == _bag(want)
+    assert "Alder Town" in {r.team_name for r in got.where("league_year = '2022/2023'").collect()}
+    cards = FS.streaming_referee_cards(spark, src, max_files=1)
+    assert _bag(cards) == _bag(R.referee_cards(M.fact_matches(cur), M.fact_match_cards(cur)))
