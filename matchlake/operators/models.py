@@ -7,6 +7,8 @@ is cast, and every cast is strict: invalid text fails the job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -184,8 +186,13 @@ def fact_match_cards(current: DataFrame) -> DataFrame:
     )
 
 
-def team_variants(current: DataFrame) -> DataFrame:
-    """Both sides of every record as (team_id, team_name, badge, country_id, country_name, match_date)."""
+def team_variants(current: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Both sides of every record as (team_id, team_name, badge, country_id, country_name, match_date).
+
+    Columns named in ``keep`` are carried along unchanged in front.
+    """
+    keep = list(keep)
+
     def side(s: str) -> Column:
         return F.struct(
             _t(f"match_{s}team_id").alias("team_id"),
@@ -193,9 +200,11 @@ def team_variants(current: DataFrame) -> DataFrame:
             _t(f"team_{s}_badge").alias("badge"),
         )
     return current.select(
+        *keep,
         _t("country_id").alias("_cid"), _t("country_name").alias("country_name"),
         _t("match_date").alias("match_date"), F.inline(F.array(side("home"), side("away"))),
     ).select(
+        *keep,
         strict_integer(F.col("team_id"), "int", "team id").alias("team_id"),
         "team_name", "badge",
         strict_integer(F.col("_cid"), "int", "country_id").alias("country_id"),
@@ -203,17 +212,22 @@ def team_variants(current: DataFrame) -> DataFrame:
     )
 
 
-def dim_teams(current: DataFrame) -> DataFrame:
-    """One row per team id with the variant of its earliest appearance.
+TEAM_VARIANT = ["team_id", "team_name", "badge", "country_id", "country_name"]
 
-    Variants are first reduced to their first date by a partially aggregated
-    group-by; only then is the earliest one picked per id.
+
+def team_variant_dates(current: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """First match date of every team variant, per ``by`` group when given.
+
+    A partially aggregated group-by: each task reduces its own rows to one row
+    per variant before anything is exchanged.
     """
-    v = (
-        team_variants(current)
-        .groupBy("team_id", "team_name", "badge", "country_id", "country_name")
-        .agg(F.min("match_date").alias("first_date"))
-    )
+    return (team_variants(current, by).groupBy(*by, *TEAM_VARIANT)
+            .agg(F.min("match_date").alias("first_date")))
+
+
+def earliest_team_variant(dates: DataFrame) -> DataFrame:
+    """dim_teams from variant first dates (several rows of one variant are merged first)."""
+    v = dates.groupBy(*TEAM_VARIANT).agg(F.min("first_date").alias("first_date"))
     best = first_row_per_key(v, ["team_id"], [
         F.col("first_date").asc_nulls_last(),
         F.col("team_name").asc_nulls_last(),
@@ -224,6 +238,15 @@ def dim_teams(current: DataFrame) -> DataFrame:
     return best.select(F.col("team_id").alias("id"), "team_name", "badge", "country_id", "country_name")
 
 
+def dim_teams(current: DataFrame) -> DataFrame:
+    """One row per team id with the variant of its earliest appearance.
+
+    Variants are first reduced to their first date by a partially aggregated
+    group-by; only then is the earliest one picked per id.
+    """
+    return earliest_team_variant(team_variant_dates(current))
+
+
 def _person_variants(current: DataFrame, lists: list[tuple[str, str, str]], with_number: bool) -> DataFrame:
     s = stacked_lists(
         current, lists,

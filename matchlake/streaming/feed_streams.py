@@ -116,14 +116,23 @@ def _season_of_facts() -> Column:
     return F.coalesce(F.col("league_year"), F.lit("none")).alias(L.BUCKET)
 
 
-def _renamed_team_seasons(spark: SparkSession, state: DataFrame, teams_path: str) -> tuple[DataFrame, list[str]]:
+def _renamed_team_seasons(spark: SparkSession, state: DataFrame, touched: list[str],
+                          folder: str) -> tuple[DataFrame, list[str]]:
     """Rebuild dim_teams; return it and the seasons of teams whose name changed since the last batch.
 
-    A newly landed old record can give a team an earlier name, which then
-    shows in every season the team played, not only in the record's own.
+    The first date of every team variant is kept per season in a table
+    partitioned by season year, and only the ``touched`` seasons are
+    recounted; dim_teams is then picked from that compact table rather than
+    from the whole current state. A newly landed old record can give a team
+    an earlier name, which then shows in every season the team played, not
+    only in the record's own.
     """
+    variants_path, teams_path = f"{folder}/team_variants", f"{folder}/teams"
+    part = state.where(L.season_bucket().isin(touched)).withColumn(L.BUCKET, L.season_bucket())
+    L.replace_season_partitions(spark, M.team_variant_dates(part, [L.BUCKET]), variants_path, touched)
+    dates = L.read_season_table(spark, variants_path)
     previous = storage.read_latest(spark, teams_path)
-    teams = storage.write_version(spark, M.dim_teams(state), teams_path)
+    teams = storage.write_version(spark, M.earliest_team_variant(dates), teams_path)
     if previous is None:
         return teams, []
     n, p = teams.alias("n"), previous.alias("p")
@@ -149,10 +158,10 @@ def streaming_league_table(spark: SparkSession, root: str, max_files: int | None
     whose dimension name changed, are recomputed and replaced.
     """
     folder = run_dir(spark, "streaming_league_table")
-    report, teams_path = f"{folder}/report", f"{folder}/teams"
+    report = f"{folder}/report"
 
     def refresh(state: DataFrame, touched: list[str]) -> None:
-        teams, renamed = _renamed_team_seasons(spark, state, teams_path)
+        teams, renamed = _renamed_team_seasons(spark, state, touched, folder)
         seasons = sorted(set(touched) | set(renamed))
         part = state.where(L.season_bucket().isin(seasons))
         table = R.league_table(M.fact_matches(part), teams, by=R.SEASON, complete=True)
