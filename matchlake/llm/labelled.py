@@ -12,9 +12,12 @@ def fold(key: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(0)).cast("int")
 
 
-def hashed_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """About ``most`` rows, or all if there are fewer, picked by the hash of ``key`` and so the same every time."""
-    share = most / max(most, rows.count())
+def hashed_sample(rows: DataFrame, key: str, most: int, largest_share: float = 1.0) -> DataFrame:
+    """About ``most`` rows, or ``largest_share`` of all if that is fewer.
+
+    Rows are picked by the hash of ``key``, so they are the same every time.
+    """
+    share = min(largest_share, most / max(1, rows.count()))
     return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 

@@ -222,6 +222,18 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         .alias("component_id"))
 
 
+def keep_one_per_class(docs: DataFrame) -> DataFrame:
+    """The row with the smallest id of every near-duplicate class, all columns unchanged.
+
+    Of rows that repeat an id one stays. Rows without an id have no place in an
+    order of ids and stay as they are.
+    """
+    classes = near_duplicate_classes(docs.where("doc_id IS NOT NULL"))
+    first = classes.where("doc_id = component_id").select(F.col("doc_id").alias("_first_id"))
+    kept = docs.join(first, docs.doc_id == first._first_id, "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id IS NULL"))
+
+
 def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate class of every row of ``documents``."""
     return near_duplicate_classes(read_table(spark, sf_dir, "documents"))
