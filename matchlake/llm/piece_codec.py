@@ -33,7 +33,8 @@ _SPACE = "▁"
 _LONG_WORD = 400
 #: Distinct words whose ids a task remembers.
 _REMEMBERED = 500_000
-_CHUNK_CHARS = 1 << 21
+#: Characters or ids worked on at a time.
+_PART = 1 << 19
 _NONE = np.iinfo(np.int32).max
 
 
@@ -225,6 +226,13 @@ class PieceCodec:
         return out
 
 
+def _parts(sizes: list[int] | np.ndarray) -> Iterator[slice]:
+    """Runs of rows whose sizes add up to about ``_PART``; a larger row is a run of its own."""
+    group = np.cumsum(sizes) // _PART
+    edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+    return (slice(a, b) for a, b in zip(edges, edges[1:]) if a < b)
+
+
 def read_model(folder: str | None = None, name: str = MODEL_NAME) -> bytes:
     """The model file ``name`` in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
@@ -242,12 +250,9 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
         codec = PieceCodec(model)
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            chars = np.cumsum([len(t or "") for t in texts])
-            for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(chars // _CHUNK_CHARS)) + 1):
-                if len(rows):
-                    part = slice(rows[0], rows[-1] + 1)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id")[part], codec.encode(texts[part])], ["doc_id", "ids"])
+            for part in _parts([len(t or "") for t in texts]):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id")[part], codec.encode(texts[part])], ["doc_id", "ids"])
 
     kind = docs.select("doc_id").schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>")
@@ -258,8 +263,10 @@ def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(codec.decode(batch.column("ids")), pa.string())], ["doc_id", "ids", "text"])
+            for part in _parts(np.array(batch.column("ids").value_lengths().fill_null(0))):
+                rows = [c[part] for c in batch.columns]
+                yield pa.RecordBatch.from_arrays(
+                    [*rows, pa.array(codec.decode(rows[1]), pa.string())], ["doc_id", "ids", "text"])
 
     columns = encoded.select("doc_id", "ids")
     kind = columns.schema["doc_id"].dataType.simpleString()
