@@ -73,7 +73,7 @@ class Vocabulary:
     def cells(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Context and place of each token; a text begins in the context of an end."""
         place = self.places(keys)
-        before = np.concatenate((self.places(np.array([_END])), place[:-1]))
+        before = np.concatenate((self.places(np.array([_END])), place))[: len(keys)]
         return _CONTEXT[before], place
 
 

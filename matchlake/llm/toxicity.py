@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.labelled import fold, labelled_texts, logistic, probability
-from matchlake.llm.text_arrays import Texts, text_chunks
+from matchlake.llm.text_arrays import Texts, span_hashes, text_chunks
 from matchlake.sources.tables import read_table
 
 #: Labelled texts used for training, at most about this many.
@@ -119,6 +119,13 @@ def word_scores(letters: Letters, table: np.ndarray) -> np.ndarray:
     return (sums[letters.end - 1] - sums[letters.start]) / _norms(int(size.max()))[size]
 
 
+def _score_list(words: list[bytes], table: np.ndarray) -> np.ndarray:
+    """:func:`word_scores` of words given as their codes."""
+    end = np.cumsum([len(w) for w in words])
+    start = np.concatenate(([0], end[:-1]))
+    return word_scores(Letters(np.frombuffer(b"".join(words), np.uint8), start, end, np.zeros(len(end), int)), table)
+
+
 @dataclass
 class Model:
     """Weight of each triple, the machine's constant, and slope and constant of the probability."""
@@ -138,12 +145,13 @@ class Model:
 
 def _support_vectors(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Weights of a linear machine with squared hinge loss, the constant last."""
-    x = np.column_stack([x, np.ones(len(y))])
+    x = np.column_stack([x, np.ones(len(y), np.float32)])
     w, penalty = np.zeros(x.shape[1]), np.diag([*np.ones(x.shape[1] - 1), 1e-3])
+    root = np.sqrt(2 * weight).astype(np.float32)
     for _ in range(30):
-        wrong = y * (x @ w) < 1
-        part = x[wrong].T * (2 * weight[wrong])
-        new = np.linalg.solve(penalty + part @ x[wrong], part @ y[wrong])
+        wrong = np.flatnonzero(y * (x @ w.astype(np.float32)) < 1)
+        part = x[wrong] * root[wrong, None]
+        new = np.linalg.solve(penalty + part.T @ part, part.T @ (root[wrong] * y[wrong]))
         if np.abs(new - w).max() < 1e-5:
             break
         w = new
@@ -161,14 +169,19 @@ def train(texts: list[str], labels: np.ndarray) -> Model:
 
     Without words of both kinds the model gives every text the share of toxic ones.
     """
-    number: dict[bytes, int] = {}
-    seen: list[np.ndarray] = []
+    codes, begins, ends, keys, bounds, at = [], [], [], [], [0], 0
     for part in text_chunks(pa.array(texts, pa.string())):
         letters = letters_of(part)
-        data = letters.code.tobytes()
-        words = np.array([number.setdefault(data[a:b], len(number))
-                          for a, b in zip(letters.start.tolist(), letters.end.tolist())], np.int64)
-        seen += [np.unique(w) for w in np.split(words, np.searchsorted(letters.text, np.arange(1, len(part))))]
+        codes.append(letters.code)
+        begins.append(letters.start + at)
+        ends.append(letters.end + at)
+        keys.append(span_hashes(letters.code, letters.start, letters.end))
+        bounds += (bounds[-1] + np.searchsorted(letters.text, np.arange(1, len(part) + 1))).tolist()
+        at += len(letters.code)
+    # Different words are told apart by hash, and read from where they first occur.
+    _, first, number = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_index=True, return_inverse=True)
+    seen = [np.unique(number[a:b]) for a, b in zip(bounds, bounds[1:])]
+    del keys, number
     toxic = labels > 0
     share = toxic.mean() if len(labels) else 0.0
     known = [i for i, w in enumerate(seen) if len(w)]
@@ -176,45 +189,54 @@ def train(texts: list[str], labels: np.ndarray) -> Model:
         return Model(np.zeros(_TRIPLES, np.float32), 0.0, 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
 
     def texts_with(kind: np.ndarray) -> np.ndarray:
-        return np.bincount(np.concatenate([w for w, k in zip(seen, kind) if k]), minlength=len(number))
+        return np.bincount(np.concatenate([w for w, k in zip(seen, kind) if k]), minlength=len(first))
 
     bad, good = texts_with(toxic), texts_with(~toxic)
     expected = (bad + good) * share
     telling = (bad - expected) / np.sqrt(expected + 1)
     order = np.concatenate([np.argsort(-telling, kind="stable")[:_LANDMARKS],
                             np.argsort(-good, kind="stable")[:_LANDMARKS]])
-    words = list(number)
-    word, triple, weight = _triples([words[i] for i in dict.fromkeys(order.tolist())])
-    landmarks = np.zeros((word[-1] + 1, _TRIPLES), np.float32)
-    np.add.at(landmarks, (word, triple), weight)
+    data = np.concatenate(codes).tobytes()
+    begin, end = np.concatenate(begins)[first], np.concatenate(ends)[first]
+    del codes, begins, ends
+
+    def spelled(numbers: np.ndarray) -> list[bytes]:
+        return [data[a:b] for a, b in zip(begin[numbers].tolist(), end[numbers].tolist())]
+
+    word, triple, weight = _triples(spelled(np.unique(order)))
+    # Only triples that occur in landmarks get a row of inputs; the last row is for all others.
+    used, column = np.unique(triple, return_inverse=True)
+    row_of = np.full(_TRIPLES, len(used))
+    row_of[used] = np.arange(len(used))
+    landmarks = np.zeros((word[-1] + 1, len(used) + 1), np.float32)
+    np.add.at(landmarks, (word, column), weight)
     size, turn = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     kept = size > 1e-6
     inputs = landmarks.T @ (turn[:, kept] / np.sqrt(size[kept])).astype(np.float32)
+    del landmarks
 
-    every = b"".join(words)
-    to = np.cumsum([len(w) for w in words])
-    all_words = Letters(np.frombuffer(every, np.uint8), np.concatenate(([0], to[:-1])), to, np.zeros(len(to), int))
     value = telling
     for _ in range(_TURNS):
         worst = [w[np.argsort(-value[w], kind="stable")[:_WORST]] for w in seen]
         worst = [w[value[w] >= value[w[:1]] / 2] if k else w for w, k in zip(worst, toxic)]
         y = np.repeat(np.where(toxic, 1.0, -1.0), [len(w) for w in worst])
-        chosen = [words[i] for i in np.concatenate(worst)]
+        chosen = spelled(np.concatenate(worst))
         disguised = [_insert_letter(w, i) for i, (w, k) in enumerate(zip(chosen, y)) if k > 0]
         chosen, y = chosen + disguised, np.append(y, np.ones(len(disguised)))
-        x = np.concatenate([_features(chosen[at: at + 1000], inputs) for at in range(0, len(chosen), 1000)])
+        x = np.concatenate([_features(chosen[at: at + 200], inputs, row_of) for at in range(0, len(chosen), 200)])
         w = _support_vectors(x, y, np.where(y > 0, np.sqrt((y < 0).sum() / (y > 0).sum()), 1.0))
-        table = (inputs @ w[:-1]).astype(np.float32)
-        value = word_scores(all_words, table) + w[-1]
+        table = (inputs @ w[:-1]).astype(np.float32)[row_of]
+        value = np.concatenate([_score_list(spelled(part), table) for part in np.array_split(
+            np.arange(len(first)), 1 + len(first) // 20_000)]) + w[-1]
     top = np.array([value[w].max() if len(w) else -1.0 for w in seen])
     slope, shift = logistic(top[:, None], labels)
     return Model(table, float(w[-1]), float(slope), float(shift))
 
 
-def _features(words: list[bytes], inputs: np.ndarray) -> np.ndarray:
+def _features(words: list[bytes], inputs: np.ndarray, row_of: np.ndarray) -> np.ndarray:
     """The machine's inputs for each word."""
     word, triple, weight = _triples(words)
-    return np.add.reduceat(inputs[triple] * weight[:, None].astype(np.float32),
+    return np.add.reduceat(inputs[row_of[triple]] * weight[:, None].astype(np.float32),
                            np.searchsorted(word, np.arange(len(words))), axis=0)
 
 
