@@ -90,6 +90,7 @@ def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality of every row of ``documents``; the documents of one fold in four are held out of training."""
     docs, held_out = read_table(spark, sf_dir, "documents"), fold("doc_id", FOLDS) == HELD_OUT
     labels = read_table(spark, sf_dir, "labels").where(~held_out)
-    model = train(*labelled_texts(docs, labels, "quality", TRAINING_TEXTS))
+    texts, good = labelled_texts(docs, labels, "quality", TRAINING_TEXTS)
+    model = train(texts.to_pylist(), good)
     return score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))

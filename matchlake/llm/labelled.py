@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +22,16 @@ def hashed_sample(rows: DataFrame, key: str, most: int, largest_share: float = 1
     return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int) -> tuple[list[str], np.ndarray]:
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int) -> tuple[pa.Array, np.ndarray]:
     """Texts and 0/1 labels of about ``most`` labelled documents, in order of id.
 
     The labels are sampled first, so the join sends a list of known length to
     the documents. Rows without an id, label or text are left out.
     """
     chosen = hashed_sample(labels.select("doc_id", F.col(label).alias("label")).dropna(), "doc_id", most)
-    rows = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id").toPandas()
-    rows = rows.sort_values(["doc_id", "text"], kind="stable")
-    return rows["text"].tolist(), rows["label"].to_numpy(np.float64)
+    rows = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id").toArrow()
+    rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return rows.column("text").combine_chunks(), rows.column("label").to_numpy().astype(np.float64)
 
 
 def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> np.ndarray:

@@ -144,14 +144,17 @@ class Model:
 
 
 def _support_vectors(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Weights of a linear machine with squared hinge loss, the constant last."""
-    x = np.column_stack([x, np.ones(len(y), np.float32)])
+    """Weights of a linear machine with squared hinge loss; the last column of ``x`` is constant."""
     w, penalty = np.zeros(x.shape[1]), np.diag([*np.ones(x.shape[1] - 1), 1e-3])
     root = np.sqrt(2 * weight).astype(np.float32)
     for _ in range(30):
         wrong = np.flatnonzero(y * (x @ w.astype(np.float32)) < 1)
-        part = x[wrong] * root[wrong, None]
-        new = np.linalg.solve(penalty + part.T @ part, part.T @ (root[wrong] * y[wrong]))
+        left, right = penalty.copy(), np.zeros(x.shape[1])
+        for rows in np.array_split(wrong, 1 + len(wrong) // 2000):
+            part = x[rows] * root[rows, None]
+            left += part.T @ part
+            right += part.T @ (root[rows] * y[rows])
+        new = np.linalg.solve(left, right)
         if np.abs(new - w).max() < 1e-5:
             break
         w = new
@@ -164,13 +167,13 @@ def _insert_letter(word: bytes, i: int) -> bytes:
     return word[:at] + bytes([1 + i * 7 % 26]) + word[at:]
 
 
-def train(texts: list[str], labels: np.ndarray) -> Model:
+def train(texts: list[str] | pa.Array, labels: np.ndarray) -> Model:
     """A model from texts labelled 1 (toxic) or 0.
 
     Without words of both kinds the model gives every text the share of toxic ones.
     """
     codes, begins, ends, keys, bounds, at = [], [], [], [], [0], 0
-    for part in text_chunks(pa.array(texts, pa.string())):
+    for part in text_chunks(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())):
         letters = letters_of(part)
         codes.append(letters.code)
         begins.append(letters.start + at)
@@ -223,7 +226,9 @@ def train(texts: list[str], labels: np.ndarray) -> Model:
         chosen = spelled(np.concatenate(worst))
         disguised = [_insert_letter(w, i) for i, (w, k) in enumerate(zip(chosen, y)) if k > 0]
         chosen, y = chosen + disguised, np.append(y, np.ones(len(disguised)))
-        x = np.concatenate([_features(chosen[at: at + 200], inputs, row_of) for at in range(0, len(chosen), 200)])
+        x = np.ones((len(chosen), inputs.shape[1] + 1), np.float32)
+        for at in range(0, len(chosen), 200):
+            x[at: at + 200, :-1] = _features(chosen[at: at + 200], inputs, row_of)
         w = _support_vectors(x, y, np.where(y > 0, np.sqrt((y < 0).sum() / (y > 0).sum()), 1.0))
         table = (inputs @ w[:-1]).astype(np.float32)[row_of]
         value = np.concatenate([_score_list(spelled(part), table) for part in np.array_split(
