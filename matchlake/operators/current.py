@@ -11,6 +11,21 @@ from matchlake.functions.columns import blank_to_null
 from matchlake.operators.relational import first_row_per_key
 
 
+def keep_lists(feed: DataFrame, lists: Sequence[str]) -> DataFrame:
+    """``feed`` without its nested lists, except those named in ``lists``.
+
+    Lists make up most of a record. Dropping them before the current record is
+    chosen keeps them out of the scan and the shuffle. Lineup lists are named
+    ``coach``, ``starting_lineups`` and ``substitutes``.
+    """
+    feed = feed.drop(*{"goalscorer", "cards", "substitutions"}.difference(lists))
+    players = [name for name in ("starting_lineups", "substitutes", "coach") if name in lists]
+    if not players:
+        return feed.drop("lineup")
+    return feed.withColumn("lineup", F.struct(*[
+        F.struct(*[F.col(f"lineup.{side}.{name}") for name in players]).alias(side) for side in ("home", "away")]))
+
+
 def current_records(feed: DataFrame, tiebreak: Sequence[Column] = ()) -> DataFrame:
     """Per ``match_id`` the row with the latest ``received_at``.
 

@@ -8,12 +8,15 @@ a lost executor recomputes from the written table, not from the feed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from matchlake.operators import models as M
 from matchlake.operators import reports as R
-from matchlake.plans.common import current_feed, guard_overwrite, run_dir
+from matchlake.operators.current import current_records, keep_lists
+from matchlake.plans.common import current_feed, guard_overwrite, read_feed, run_dir
 
 # Partition columns of the written fact_matches table.
 FACT_PARTITIONS = ("league_id", "league_year")
@@ -48,9 +51,10 @@ def read_model(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def _current(spark: SparkSession, root: str, shared: bool, job: str) -> tuple[DataFrame, str]:
+def _current(spark: SparkSession, root: str, shared: bool, job: str,
+             lists: Sequence[str] | None = None) -> tuple[DataFrame, str]:
     folder = run_dir(spark, job)
-    cur = current_feed(spark, root)
+    cur = current_feed(spark, root) if lists is None else current_records(keep_lists(read_feed(spark, root), lists))
     if shared:
         cur = materialize(spark, cur, f"{folder}/current")
     return cur, folder
@@ -80,12 +84,16 @@ def fact_matches_one_coach(spark: SparkSession, root: str) -> DataFrame:
 
 
 class Warehouse:
-    """The models of one run over shared current records, built on first use."""
+    """The models of one run over shared current records, built on first use.
+
+    ``lists`` names the nested lists that the models of the run read; all by default.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, job: str, current: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, job: str, current: DataFrame | None = None,
+                 lists: Sequence[str] | None = None):
         self.spark = spark
         if current is None:
-            current, self.folder = _current(spark, root, True, job)
+            current, self.folder = _current(spark, root, True, job, lists)
         else:
             self.folder = run_dir(spark, job)
         self.current = current
@@ -106,7 +114,7 @@ def _season(by_season: bool) -> tuple[str, ...]:
 
 def league_table(spark: SparkSession, root: str, by_season: bool = False, complete: bool = False) -> DataFrame:
     """Standings from fact_matches and dim_teams (per-side rules unless ``complete``)."""
-    w = Warehouse(spark, root, "league_table")
+    w = Warehouse(spark, root, "league_table", lists=["coach"])
     return R.league_table(w["fact_matches"], w["dim_teams"], by=_season(by_season), complete=complete)
 
 
@@ -123,12 +131,12 @@ def league_table_complete_by_season(spark: SparkSession, root: str) -> DataFrame
 
 
 def league_table_as_of_round(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root, "league_table_as_of_round")
+    w = Warehouse(spark, root, "league_table_as_of_round", lists=["coach"])
     return R.league_table_as_of_round(w["fact_matches"], w["dim_teams"])
 
 
 def away_goals(spark: SparkSession, root: str, by_season: bool = False) -> DataFrame:
-    w = Warehouse(spark, root, "away_goals")
+    w = Warehouse(spark, root, "away_goals", lists=["coach"])
     return R.away_goals(w["fact_matches"], w["dim_teams"], by=_season(by_season))
 
 
@@ -137,7 +145,7 @@ def away_goals_by_season(spark: SparkSession, root: str) -> DataFrame:
 
 
 def referee_cards(spark: SparkSession, root: str, by_season: bool = False) -> DataFrame:
-    w = Warehouse(spark, root, "referee_cards")
+    w = Warehouse(spark, root, "referee_cards", lists=["coach", "cards"])
     return R.referee_cards(w["fact_matches"], w["fact_match_cards"], by=_season(by_season))
 
 
@@ -146,7 +154,7 @@ def referee_cards_by_season(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_scorers(spark: SparkSession, root: str, by_season: bool = False, collation: str | None = None) -> DataFrame:
-    w = Warehouse(spark, root, "top_scorers")
+    w = Warehouse(spark, root, "top_scorers", lists=["coach", "goalscorer", "starting_lineups", "substitutes"])
     return R.top_scorers(w["fact_matches"], w["fact_match_goalscorers"], w["dim_players"], w["dim_teams"],
                          by=_season(by_season), collation=collation)
 
@@ -161,12 +169,12 @@ def top_scorers_unicode_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def league_season_totals(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root, "league_season_totals")
+    w = Warehouse(spark, root, "league_season_totals", lists=["coach", "goalscorer", "cards"])
     return R.league_season_totals(w["fact_matches_one_coach"], w["fact_match_goalscorers"], w["fact_match_cards"])
 
 
 def league_table_invariants(spark: SparkSession, root: str) -> DataFrame:
     """Balance check of the corrected per-season standings; fails when a season is off."""
-    w = Warehouse(spark, root, "league_table_invariants")
+    w = Warehouse(spark, root, "league_table_invariants", lists=["coach"])
     table = R.league_table(w["fact_matches"], w["dim_teams"], by=R.SEASON, complete=True)
     return R.league_table_invariants(table)

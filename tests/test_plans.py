@@ -2,7 +2,7 @@
 
 from matchlake.operators import models as M
 from matchlake.operators import reports as R
-from matchlake.operators.current import current_records
+from matchlake.operators.current import current_records, keep_lists
 from tests.season import feed
 
 
@@ -27,3 +27,11 @@ def test_current_record_is_limited_map_side(spark):
     cur = current_records(feed(spark))
     p = cur._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in p
+
+
+def test_standings_read_no_player_or_event_lists(spark, data_dir):
+    landed = spark.read.parquet(f"{data_dir}/sf0.001/match_feed.parquet")
+    facts = M.fact_matches(current_records(keep_lists(landed, ["coach"])))
+    scan = facts._jdf.queryExecution().sparkPlan().collectLeaves().apply(0).requiredSchema().catalogString()
+    assert "coach" in scan
+    assert not any(name in scan for name in ("goalscorer", "cards", "substitut", "starting_lineups"))
