@@ -1,10 +1,9 @@
 """Provider responses: acceptance, decoding and record structure.
 
 A response is accepted when its HTTP status is 200 and its whole body parses
-as a JSON array; its elements are match records. Bodies are parsed once into
-Spark's VARIANT type on the executors (``try_parse_json``), and every later
-step reads the variant, so no JSON text is parsed twice and nothing is decoded
-in Python.
+as a JSON array; its elements are match records. Each record is parsed into
+Spark's VARIANT type on the executors (``try_parse_json``), which every later
+step reads; nothing is decoded in Python.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from matchlake.functions.lineage import cut_lineage
 
 REASONS = ("http_status", "malformed", "not_array", "ok")
 _JSON_SPACE = " \t\r\n"
+_MARKER = "end of body"
 
 
 def _variant_get(v: Column, path: str, type_: str) -> Column:
@@ -38,28 +38,28 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     elements of accepted responses as variants, NULL for the others.
     """
     body = F.col("body")
-    parsed = F.try_parse_json(body)
-    first = F.left(F.ltrim(body, F.lit(_JSON_SPACE)), F.lit(1))
-    last = F.right(F.rtrim(body, F.lit(_JSON_SPACE)), F.lit(1))
-    # The parser stops after the first complete value; an object or array must
-    # also be the last thing in the body.
-    closed = ~(((first == "[") & (last != "]")) | ((first == "{") & (last != "}")))
-    ok200 = F.col("status_code") == 200
-    staged = responses.withColumn(
-        "_v", F.when(ok200 & closed, parsed)
-    ).withColumn("_arr", _variant_get(F.col("_v"), "$", "array<variant>"))
+    # With a marker behind it in an outer array, the body is the first of exactly
+    # two elements only if it is one complete JSON value and nothing follows it.
+    framed = F.from_json(F.concat(F.lit("["), body, F.lit(f',"{_MARKER}"]')), "array<string>")
+    whole = F.coalesce((F.size(framed) == 2) & (F.get(framed, F.lit(1)) == _MARKER), F.lit(False))
+    is_array = F.ltrim(body, F.lit(_JSON_SPACE)).startswith("[")
+    ok200 = F.coalesce(F.col("status_code") == 200, F.lit(False))
     reason = (
         F.when(~ok200, F.lit("http_status"))
-        .when(F.col("_v").isNull(), F.lit("malformed"))
-        .when(F.col("_arr").isNull(), F.lit("not_array"))
+        .when(~whole, F.lit("malformed"))
+        .when(~is_array, F.lit("not_array"))
         .otherwise(F.lit("ok"))
     )
+    # Records are parsed one by one, so the size limit of a variant holds for each
+    # record and not for the response; one that can't be parsed stays as its text.
+    records = F.transform(F.from_json(body, "array<string>"), lambda x: F.coalesce(
+        F.try_parse_json(F.coalesce(x, F.lit("null"))), x.cast("variant")))
+    staged = responses.withColumn("_arr", F.when(reason == "ok", records))
     return (
         staged.withColumn("reason", reason)
         .withColumn("accepted", F.col("reason") == "ok")
         .withColumn("record_count", F.when(F.col("accepted"), F.size("_arr")).cast("int"))
         .withColumnRenamed("_arr", "records")
-        .drop("_v")
     )
 
 

@@ -121,3 +121,16 @@ def test_distinct_player_estimate_within_five_percent(spark, data_dir):
         F.count_distinct(F.nullif(F.col("e")["player_key"], F.lit(""))).alias("n")).collect()}
     assert set(est) == set(exact)
     assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_only_one_complete_array_is_accepted(spark):
+    from matchlake.sources.responses import classify_responses
+
+    # Made-up bodies: whole arrays, and arrays or values with something behind them.
+    bodies = ['[{"a": 1}, {"b": "x"}]', " [] ", '[{"a": 1}] [{"a": 2}]', '[{"a": 1}]garbage]', "404 not found", "[1], [2]",
+              '{"error": 404}', '[{"a": 1}', "", None, '[{"a": 1, "a": 2}, {"b": 3}]']
+    rows = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "response_id int, status_code int, body string")
+    got = {r.response_id: (r.reason, r.record_count)
+           for r in classify_responses(rows).select("response_id", "reason", "record_count").collect()}
+    assert [got[i] for i in range(len(bodies))] == [
+        ("ok", 2), ("ok", 0), *[("malformed", None)] * 4, ("not_array", None), *[("malformed", None)] * 3, ("ok", 2)]
