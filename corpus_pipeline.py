@@ -36,8 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``ids`` and the decoded ``text`` of every document."""
-    model = piece_codec.read_model()
-    return piece_codec.decode_ids(piece_codec.encode_texts(docs, model), model)
+    return piece_codec.encode_and_decode(docs, piece_codec.read_model())
 
 
 STAGES = [

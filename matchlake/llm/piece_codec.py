@@ -21,6 +21,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -226,7 +227,7 @@ class PieceCodec:
         return out
 
 
-def _parts(sizes: list[int] | np.ndarray) -> Iterator[slice]:
+def _parts(sizes: np.ndarray) -> Iterator[slice]:
     """Runs of rows whose sizes add up to about ``_PART``; a larger row is a run of its own."""
     group = np.cumsum(sizes) // _PART
     edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
@@ -239,6 +240,13 @@ def read_model(folder: str | None = None, name: str = MODEL_NAME) -> bytes:
         return f.read()
 
 
+def _encode_parts(batch: pa.RecordBatch, codec: PieceCodec) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    """Document ids and piece ids of a batch, a bounded number of characters at a time."""
+    texts = batch.column("text")
+    for part in _parts(np.array(pc.utf8_length(texts).fill_null(0), np.int64)):
+        yield batch.column("doc_id")[part], codec.encode(texts[part].to_pylist())
+
+
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id`` and ``ids``, the text's ids with the end id last, for every row of ``docs``.
 
@@ -249,15 +257,30 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for part in _parts([len(t or "") for t in texts]):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[part], codec.encode(texts[part])], ["doc_id", "ids"])
+            for rows in _encode_parts(batch, codec):
+                yield pa.RecordBatch.from_arrays(list(rows), ["doc_id", "ids"])
 
     kind = docs.select("doc_id").schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>")
 
 
+def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
+    """``doc_id``, ``ids`` as :func:`encode_texts` gives them and ``text``, decoded from these ids.
+
+    Both steps share one Python process and one codec per task, which takes
+    half the memory of :func:`decode_ids` behind :func:`encode_texts`.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = PieceCodec(model)
+        for batch in batches:
+            for doc_id, ids in _encode_parts(batch, codec):
+                yield pa.RecordBatch.from_arrays(
+                    [doc_id, ids, pa.array(codec.decode(ids), pa.string())], ["doc_id", "ids", "text"])
+
+    kind = docs.select("doc_id").schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>, text string")
+
+
 def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
     """``encoded`` (``doc_id``, ``ids``) with ``text``, the text that the ids spell."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,6 +304,6 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def piece_digests(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` for every row of ``docs``."""
     spelled = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return decode_ids(encode_texts(docs, model), model).select(
+    return encode_and_decode(docs, model).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(spelled, 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))

@@ -141,6 +141,9 @@ def test_piece_codec_equals_the_library(spark, odd, none):
     assert ids.to_pylist() == library.encode(texts, add_eos=True)
     assert codec.decode(ids) == library.decode(ids.to_pylist())
     assert piece_codec.piece_digests(odd, model).where("n_tokens = 1").count() == 2
+    one_pass, two_passes = (sorted(x.collect(), key=str) for x in (
+        piece_codec.encode_and_decode(odd, model), piece_codec.decode_ids(piece_codec.encode_texts(odd, model), model)))
+    assert one_pass == two_passes and len(one_pass) == len(ODD)
     assert piece_codec.piece_digests(none, model).count() == 0
 
 
