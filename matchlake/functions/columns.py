@@ -36,9 +36,9 @@ def strict_integer(c: Column, type_: str = "bigint", name: str = "value") -> Col
     )
 
 
-def is_integer_text(c: Column) -> Column:
-    """True when ``c`` is NULL or casts strictly to a bigint."""
-    return c.isNull() | (c.rlike(INTEGER_TEXT) & c.try_cast("bigint").isNotNull())
+def is_integer_text(c: Column, type_: str = "bigint") -> Column:
+    """True when ``c`` is NULL or casts strictly to the integer type ``type_``."""
+    return c.isNull() | (c.rlike(INTEGER_TEXT) & c.try_cast(type_).isNotNull())
 
 
 def _date_or_null(c: Column) -> Column:

@@ -133,17 +133,17 @@ def analytics_by_season_export(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "report_name string, row_count bigint")
 
 
-def season_refresh(spark: SparkSession, root: str, target: str, quarantine_casts: bool = False) -> DataFrame:
+def season_refresh(spark: SparkSession, root: str, target: str, quarantine_casts: bool = True) -> DataFrame:
     """Load accepted responses to staging, rebuild the warehouse from them, export the reports.
 
     Stops at the first failing step. Records are current by request time;
-    on equal times the later response and element win. With
-    ``quarantine_casts``, records whose typed fields would fail a strict cast
-    are written to a quarantine table and kept out of the warehouse instead
-    of failing the run.
+    on equal times the later response and element win. Records with a value
+    that would fail a strict cast, in their goals, cards and lineups too, are
+    listed in ``cast_quarantine`` under ``target`` and kept out of the
+    warehouse; without ``quarantine_casts`` they fail the run.
     """
     from matchlake.plans.common import read_plan, read_responses
-    from matchlake.plans.responses import RECORD_ID, cast_failures, extract_load
+    from matchlake.plans.responses import RECORD_ID, extract_load, quarantine_uncastable
     from matchlake.sources import responses as S
 
     staged = extract_load(spark, root, f"{target}/staging")
@@ -152,10 +152,7 @@ def season_refresh(spark: SparkSession, root: str, target: str, quarantine_casts
     recs = S.decode_records(S.classify_responses(read_responses(spark, root)))
     recs = recs.join(read_plan(spark, root).select("window_id"), "window_id", "left_semi")
     if quarantine_casts:
-        bad = materialize(spark, cast_failures(S.typed_records(recs, RECORD_ID), RECORD_ID),
-                          f"{target}/cast_quarantine")
-        rows.append(("quarantine", "cast_quarantine", bad.count()))
-        recs = recs.join(bad.select(*RECORD_ID).distinct(), RECORD_ID, "left_anti")
+        recs = quarantine_uncastable(spark, recs, f"{target}/cast_quarantine")
     typed = S.typed_records(recs.withColumnRenamed("requested_at", "received_at"), [*RECORD_ID, "received_at"])
     current = current_records(typed, [F.col("response_id").desc(), F.col("element_index").desc()])
     current = materialize(spark, current.drop(*RECORD_ID), f"{target}/_current")
@@ -174,13 +171,16 @@ def season_refresh_entry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def season_refresh_quarantined(spark: SparkSession, root: str) -> DataFrame:
-    """The whole run, with records that would fail a strict cast quarantined before the warehouse.
+    """The whole run, with the number of quarantined values as one more row.
 
     A provider record with a round such as ``Final`` or a kick-off such as
-    ``25:61`` no longer stops the refresh; it lands in ``cast_quarantine``
+    ``25:61`` doesn't stop the refresh; it is listed in ``cast_quarantine``
     and the current record of its match comes from the remaining records.
     """
-    return season_refresh(spark, root, run_dir(spark, "season_refresh_quarantined"), quarantine_casts=True)
+    target = run_dir(spark, "season_refresh_quarantined")
+    written = season_refresh(spark, root, target)
+    values = spark.read.parquet(f"{target}/cast_quarantine").count()
+    return written.unionByName(spark.createDataFrame([("quarantine", "cast_quarantine", values)], written.schema))
 
 
 # Staging and warehouse tables a SQL statement can name.

@@ -7,6 +7,8 @@ across overlapping windows are kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,11 +176,64 @@ def staging_cast_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return materialize(spark, bad, f"{run_dir(spark, 'staging_cast_quarantine')}/cast_quarantine")
 
 
-def castable_records(records: DataFrame) -> DataFrame:
-    """Records without any cast failure: only these reach the warehouse."""
+def _text(element: Column, *names: str) -> Column:
+    """First filled field of a list element."""
+    return F.coalesce(*[blank_to_null(element[n]) for n in names])
+
+
+def _minute(goal: Column, part: int) -> Column:
+    return F.split_part(_text(goal, "time"), F.lit("+"), F.lit(part))
+
+
+_PLAYER_VALUES = {
+    "player_key": (lambda e: _text(e, "player_key"), "bigint"),
+    "lineup_position": (lambda e: _text(e, "lineup_position"), "int"),
+    "lineup_number": (lambda e: _text(e, "lineup_number"), "int"),
+}
+# Per kind of list, the values that the warehouse turns into integers.
+LIST_VALUES = {
+    "goalscorer": {
+        "scorer_id": (lambda e: _text(e, "home_scorer_id", "away_scorer_id"), "bigint"),
+        "assist_id": (lambda e: _text(e, "home_assist_id", "away_assist_id"), "bigint"),
+        "time": (lambda e: _minute(e, 1), "int"),
+        "stoppage_time": (lambda e: blank_to_null(_minute(e, 2)), "int"),
+    },
+    "cards": {"player_id": (lambda e: _text(e, "away_player_id", "home_player_id"), "bigint")},
+    "starting_lineups": _PLAYER_VALUES,
+    "substitutes": _PLAYER_VALUES,
+    "coach": {"player_key": (lambda e: _text(e, "player_key"), "bigint")},
+}
+
+
+def _element_failures(name: str) -> Callable[[Column], Column]:
+    """Function from an element of the list ``name`` to its checks that failed."""
+    def failures(element: Column) -> Column:
+        checks = [F.struct(F.lit(f"{name}.{field}").alias("column_name"), value(element).alias("value"),
+                           is_integer_text(value(element), type_).alias("ok"))
+                  for field, (value, type_) in LIST_VALUES[name].items()]
+        return F.filter(F.array(*checks), lambda check: ~check["ok"])
+    return failures
+
+
+def list_cast_failures(typed: DataFrame, id_cols: list[str], lists: Sequence[str] = tuple(LIST_VALUES)) -> DataFrame:
+    """One row per value inside ``lists`` that would fail a strict cast, columns as in :func:`cast_failures`."""
+    found = []
+    for name in lists:
+        columns = [F.col(name)] if name in typed.columns else [F.col("lineup")[side][name] for side in schema.SIDES]
+        found += [F.coalesce(F.flatten(F.transform(c, _element_failures(name))), F.array()) for c in columns]
+    return typed.select(*id_cols, "match_id", F.inline(F.concat(*found))).drop("ok")
+
+
+def quarantine_uncastable(spark: SparkSession, records: DataFrame, path: str,
+                          lists: Sequence[str] = tuple(LIST_VALUES)) -> DataFrame:
+    """Write the values that would fail a strict cast to ``path``; returns the records without any.
+
+    Match-level fields are always checked, elements only in ``lists``.
+    """
     typed = S.typed_records(records, RECORD_ID)
-    bad = cast_failures(typed, RECORD_ID).select(*RECORD_ID).distinct()
-    return records.join(bad, RECORD_ID, "left_anti")
+    bad = materialize(
+        spark, cast_failures(typed, RECORD_ID).unionByName(list_cast_failures(typed, RECORD_ID, lists)), path)
+    return records.join(bad.select(*RECORD_ID).distinct(), RECORD_ID, "left_anti")
 
 
 def check_windows(plan: DataFrame, classified_responses: DataFrame) -> None:

@@ -27,6 +27,13 @@ def test_incremental_append_is_first_batch_wins_and_rerun_safe(spark, scratch):
     assert spark.read.parquet(m).where("match_id = '101'").first().match_hometeam_score == "2"
 
 
+def test_lists_without_elements_give_empty_tables(spark, scratch):
+    feed(spark, records(cards=[])).write.parquet(f"{scratch}/in/match_feed.parquet")
+    got = {r.table_name: r.row_count for r in loads.staging_incremental_append(spark, f"{scratch}/in").collect()}
+    assert len(got) == 11 and got["matches"] == 6 and got["goalscorer"] == 8
+    assert got["cards"] == got["substitutions_home"] == 0
+
+
 def test_upsert_is_order_independent_and_idempotent(spark, scratch):
     a = records(received=dt.datetime(2023, 1, 1))
     b = records(received=dt.datetime(2023, 3, 1))

@@ -39,13 +39,18 @@ def test_refresh_from_responses(spark, scratch):
     assert [(r.position, r.team_name, r.points) for r in table] == [(1, "Cedar", None), (2, "Alder", 6), (3, "Birch", 2)]
 
 
-def test_cast_failures_stop_the_run_or_are_quarantined(spark, scratch):
+def test_cast_failures_are_quarantined_or_stop_the_run(spark, scratch):
     recs = records()
     recs[5]["match_round"] = "Final"
+    recs[3]["goalscorer"][0]["time"] = "+3"  # made-up bad values
+    recs[0]["lineup"]["home"]["substitutes"][0]["lineup_number"] = "x"
     _write_folder(spark, f"{scratch}/in", recs)
     with pytest.raises(Exception):
-        refresh.season_refresh(spark, f"{scratch}/in", f"{scratch}/strict")
+        refresh.season_refresh(spark, f"{scratch}/in", f"{scratch}/strict", quarantine_casts=False)
     out = {(r.kind, r.name): r.row_count for r in
-           refresh.season_refresh(spark, f"{scratch}/in", f"{scratch}/lenient", quarantine_casts=True).collect()}
-    assert out[("quarantine", "cast_quarantine")] == 1
-    assert out[("model", "fact_matches")] == 5
+           refresh.season_refresh(spark, f"{scratch}/in", f"{scratch}/lenient").collect()}
+    assert out[("staging", "matches")] == 6 and out[("model", "fact_matches")] == 3
+    assert {kind for kind, _ in out} == {"staging", "model", "report"}
+    bad = spark.read.parquet(f"{scratch}/lenient/cast_quarantine").collect()
+    assert sorted((r.match_id, r.column_name, r.value) for r in bad) == [
+        ("101", "substitutes.lineup_number", "x"), ("104", "goalscorer.time", ""), ("106", "match_round", "Final")]

@@ -73,9 +73,10 @@ def test_length_check_counts_code_points(spark, scratch):
 
 def test_partition_refresh_equals_full_rebuild(spark, scratch):
     a = records(received=dt.datetime(2023, 1, 1))
-    b = records(received=dt.datetime(2023, 2, 1))[:2]
+    a[2]["league_year"] = "2021/2022"  # a season whose only match moves away
+    b = records(received=dt.datetime(2023, 2, 1))[:3]
     b[0]["match_hometeam_score"] = "7"
-    b[1]["league_year"] = "2023/2024"
+    b[1]["league_year"] = b[2]["league_year"] = "2023/2024"
     path = f"{scratch}/state"
     s0 = loads.upsert(spark, path, loads.feed_candidates(feed(spark, a)))
     table = f"{scratch}/fact_matches"
@@ -86,7 +87,7 @@ def test_partition_refresh_equals_full_rebuild(spark, scratch):
         F.col("match_id").cast("bigint").alias("_mid"))
     parts = {(r.league_id, r.league_year): r.row_count
              for r in loads.refresh_fact_partitions(spark, table, before, s1, changed).collect()}
-    assert parts == {(152, "2022/2023"): 5, (152, "2023/2024"): 1}
+    assert parts == {(152, "2021/2022"): 0, (152, "2022/2023"): 4, (152, "2023/2024"): 2}
     full = M.fact_matches(s1)
     got = spark.read.schema(full.schema).parquet(table).select(*full.columns)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
