@@ -4,8 +4,9 @@ Every source gets a target number of words. A schedule of equal slots decides
 which source speaks when: the golden-ratio sequence spreads its points so evenly
 over 0 to 1 that, sent through the sources' cumulative shares, any stretch of
 the schedule holds each source in nearly its share. The documents of a source
-stand in a fixed shuffled order, cut into blocks of as many words as a slot;
-the n-th slot of a source takes its n-th block and starts over after the last.
+stand in a fixed shuffled order and start over after the last. The source's
+turns cut its target into equal parts, so each source has parts of its own size
+and reaches its target however small it is beside the others.
 
 All of it is DataFrame work. Running word counts are taken in two steps, within
 hashed buckets and over the buckets' sums, so no source is ordered in one task.
@@ -23,8 +24,8 @@ from matchlake.sources.tables import read_table
 WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
 MOST_REPEATS = 2
-#: Slots of the schedule; a source's words are right to a few slots.
-SLOTS = 1 << 17
+#: Slots of the schedule, and the fewest for each source if there are many sources.
+SLOTS, SOURCE_SLOTS = 1 << 17, 64
 _BUCKETS, _BINS = 4096, 1024
 _GOLDEN = 0.6180339887498949
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -58,16 +59,21 @@ def source_targets(sizes: DataFrame) -> DataFrame:
         F.least(most.cast("double"), F.coalesce(F.col("level") * F.col("weight"), most)).alias("target"))
 
 
-def schedule(spark: SparkSession, targets: DataFrame, slots: int) -> DataFrame:
-    """``slot``, ``source_no`` and ``turn``, the slot's place among its source's slots from 0."""
-    up_to = F.sum("target").over(W.orderBy("source_no")) / F.sum("target").over(W.partitionBy())
-    shares = targets.where("target > 0").select("source_no", up_to.alias("high")).withColumn(
+def schedule(spark: SparkSession, targets: DataFrame, slots: int, bins: int = _BINS) -> DataFrame:
+    """``slot``, ``source_no`` and ``turn``, the slot's place among its source's slots from 0.
+
+    Half of the slots go to the sources by target and half in equal numbers, so a small source has turns too.
+    """
+    everything = W.partitionBy()
+    shares = targets.where("target > 0").select("source_no", (
+        F.col("target") / F.sum("target").over(everything) / 2 + 0.5 / F.count(F.lit(1)).over(everything)).alias("share"))
+    shares = shares.select("source_no", F.sum("share").over(W.orderBy("source_no")).alias("high")).withColumn(
         "low", F.coalesce(F.lag("high").over(W.orderBy("source_no")), F.lit(0.0)))
     binned = shares.select("*", F.explode(F.sequence(
-        F.floor(F.col("low") * _BINS), F.floor(F.col("high") * _BINS))).alias("bin"))
+        F.floor(F.col("low") * bins), F.floor(F.col("high") * bins))).alias("bin"))
     point = (F.col("id") + 0.5) * _GOLDEN % 1
     points = spark.range(slots).select(F.col("id").alias("slot"), point.alias("point"),
-                                       F.floor(point * _BINS).alias("bin"))
+                                       F.floor(point * bins).alias("bin"))
     return points.join(binned, "bin").where("point >= low AND point < high").select(
         "slot", "source_no", (F.row_number().over(W.partitionBy("source_no").orderBy("slot")) - 1).alias("turn"))
 
@@ -87,36 +93,35 @@ def _starts(sized: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """How many words of each row of ``docs`` the mix takes, repeats counted.
+    """How many words of each row of ``docs`` the mix takes, repeats counted, and when it first does.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``; other columns are
     ignored. Returns ``doc_id``, ``size`` (words in the text), ``source_size``
-    and ``target`` of its source, and ``taken``, at most twice the size. NULL
-    and blank texts have size 0 and take part with nothing. Rows that repeat an
-    id count separately. The result depends on the rows alone, not their order.
+    and ``target`` of its source, ``taken``, at most twice the size, and
+    ``slot``, the place in the schedule where the row is first read, NULL if it
+    isn't. The words taken from a source are its target, rounded up. NULL and
+    blank texts have size 0 and take part with nothing. Rows that repeat an id
+    count separately. The result depends on the rows alone, not their order.
     """
     spark = docs.sparkSession
     sizes = cut_lineage(docs.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size")))
     targets = cut_lineage(source_targets(sizes))
-    total = targets.agg(F.sum("target")).first()[0] or 0
-    length = max(1, -(-int(total) // slots))
+    sources = targets.count()
+    turns = cut_lineage(schedule(spark, targets, max(slots, SOURCE_SLOTS * sources), max(_BINS, sources)))
+    targets = targets.join(turns.groupBy("source_no").agg(F.count(F.lit(1)).alias("turns")), "source_no", "left")
     sized = sizes.withColumnRenamed("source", "_source").join(
         targets, F.col("_source").eqNullSafe(F.col("source"))).drop("_source", "source")
 
-    blocks = F.ceil(F.col("source_size") / length)
-    turns = schedule(spark, targets, -(-int(total) // length)).join(targets.select("source_no", "source_size"), "source_no")
-    times = turns.where(F.col("turn") < blocks * MOST_REPEATS).groupBy(
-        "source_no", (F.col("turn") % blocks).alias("block")).agg(F.count(F.lit(1)).alias("times"))
-
-    end = F.col("start") + F.col("size")
-    parts = _starts(sized.where("size > 0")).select("*", F.explode(F.sequence(
-        F.floor(F.col("start") / length), F.floor((end - 1) / length))).alias("block"))
-    shared = F.least(end, (F.col("block") + 1) * length) - F.greatest("start", F.col("block") * length)
+    words = F.ceil("target")
+    passes = F.floor(words / F.col("source_size"))
+    last_pass = F.greatest(F.lit(0), F.least("size", words - passes * F.col("source_size") - F.col("start")))
+    turn = F.when(F.col("start") < words, F.least(F.floor(F.col("start") * F.col("turns") / F.col("target")), F.col("turns") - 1))
     row = ["doc_id", "size", "source_size", "target"]
-    taken = parts.join(times, ["source_no", "block"], "left").groupBy("source_no", "start", *row).agg(
-        F.sum(shared * F.coalesce("times", F.lit(0))).alias("taken"))
-    return taken.select(*row, "taken").union(sized.where("size = 0").select(*row, F.lit(0).cast("long")))
+    taken = _starts(sized.where("size > 0")).select(
+        *row, "source_no", (passes * F.col("size") + last_pass).alias("taken"), turn.alias("turn"))
+    return taken.join(turns, ["source_no", "turn"], "left").select(*row, "taken", "slot").union(
+        sized.where("size = 0").select(*row, F.lit(0).cast("long"), F.lit(None).cast("long")))
 
 
 def repeat_documents(docs: DataFrame) -> DataFrame:

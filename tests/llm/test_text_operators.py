@@ -159,6 +159,17 @@ def test_source_mix_reaches_its_targets(spark, odd, none):
     assert source_mix.repeat_documents(odd).columns == odd.columns
 
 
+def test_small_sources_reach_their_targets_beside_a_large_one(spark):
+    # Few slots for many words, as in a large corpus; the small sources are far below one slot's words.
+    rows = [(i, prose(i, 2000), "large") for i in range(200)] + [(1000 + i, prose(i, 10), f"small{i % 3}") for i in range(12)]
+    got = source_mix.mix_sources(documents(spark, rows), slots=256).toPandas()
+    by = got.groupby(got["doc_id"].where(got["doc_id"] >= 1000, -1) % 3 + 3 * (got["doc_id"] < 1000)).agg(
+        {"taken": "sum", "target": "first"})
+    assert len(by) == 4 and (by["taken"] == np.ceil(by["target"])).all()
+    assert got.loc[got["doc_id"] >= 1000, "slot"].notna().all()
+    assert source_mix.repeat_documents(documents(spark, rows)).where("doc_id >= 1000").count() == 24
+
+
 def test_compression_classifier_on_held_out_texts(odd, none):
     texts = [prose(i, 60) if i % 3 else "*** ".join(prose(i, 60).upper().split()) for i in range(400)]
     labels = np.array([float(bool(i % 3)) for i in range(400)])
