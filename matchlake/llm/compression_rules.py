@@ -90,7 +90,9 @@ def measure(texts: Texts, bands: Bands, compressor: zstandard.ZstdCompressor) ->
         repeated = _repeated_words(runs[first: last - REPEAT_WINDOW + 1]) if last - first > REPEAT_WINDOW else 0
         ratio, pieces = (len(text) / len(compressor.compress(text)) if text else 1.0), []
         if len(text) > bands.piece_bytes:
-            for at in range(0, len(text) - bands.piece_bytes + 1, bands.piece_bytes):
+            # The last piece ends with the text and may overlap the one before.
+            last_at = len(text) - bands.piece_bytes
+            for at in (*range(0, last_at, bands.piece_bytes), last_at):
                 piece = text[at: at + bands.piece_bytes]
                 pieces.append(bands.outside(len(piece), len(piece) / len(compressor.compress(piece))))
         bad = sum(pieces) / len(pieces) if pieces else 0.0

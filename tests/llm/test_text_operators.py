@@ -118,6 +118,18 @@ def test_quality_measures_and_verdicts(spark, none):
     assert compression_rules.judge_quality(none).count() == 0
 
 
+def test_quality_measures_the_end_of_a_text(spark):
+    # Made-up words that compress like prose, then random characters after the last full piece.
+    r = random.Random(2)
+    words = ["".join(r.choice("etaoinshrdlu") for _ in range(r.randint(2, 9))) for _ in range(600)]
+    good = " ".join(r.choice(words) for _ in range(1500))
+    noise = "".join(chr(r.randrange(59, 123)) for _ in range(2500))
+    docs = documents(spark, [(1, good[:4096], "a"), (2, good[:6596], "a"), (3, good[:4096] + noise, "a")])
+    got = {i.doc_id: i for i in compression_rules.judge_quality(docs).collect()}
+    assert got[1].kept and got[2].kept and not compression_rules.Bands().outside(6596, got[3].ratio)
+    assert got[3].bad_piece_share == 0.5 and not got[3].kept
+
+
 def test_toxicity_tolerates_disguises(spark, odd, none):
     # Made-up training sentences: one insult among ordinary words.
     texts = [prose(i, 12) + (" you idiot" if i % 4 == 0 else " you friend") for i in range(200)]
