@@ -1,17 +1,17 @@
 """Text scores of a word-pair language model with deleted interpolation.
 
-The probability of a word after another mixes three maximum-likelihood
-estimates: from pairs, from single words, and a uniform one for words never
-seen. How much each is worth depends on how often the context was seen, so
-contexts are put into buckets by frequency and each bucket has its own weights.
-They are learned by expectation-maximisation on texts whose own counts are
-taken out of the model first.
-
-The 16,384 most frequent words are told apart in pairs; all others share one
-class, within which a word has its share of the class's count. The most frequent
-words are contexts of their own, and the rest share contexts by frequency. So the
-pair counts fit a table of fixed size that every task can hold, while counts of
-single words, which grow with the corpus, stay distributed and are joined.
+The probability of a word after another mixes the share of the pair among all
+pairs of the first word with the probability of the single word, which in turn
+mixes the word's share of all words with a uniform one for words never seen. How
+much a pair is worth depends on how often its first word was seen, so each bucket
+of frequencies has its own weight. Weights are learned by expectation-maximisation
+over all counted tokens, each taken out of the counts it is judged by.
+
+All words and all pairs are counted and stay distributed. For a pair never seen the
+probability is a product of a term of each word, and every word of a text is once the
+first and once the second of a pair. So a text's score is a sum over its words and
+a gain for each pair that was seen. The most frequent words and pairs are sent to
+every task, which saves shuffling them; the others are joined.
 """
 
 from __future__ import annotations
@@ -21,27 +21,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm.labelled import fold, hashed_sample
-from matchlake.llm.text_arrays import Texts, text_chunks, words_of
+from matchlake.llm.labelled import fold
+from matchlake.llm.text_arrays import Texts, mix, multipliers, text_chunks, words_of
 from matchlake.plans.common import run_dir
 from matchlake.sources.tables import read_table
 
 FOLDS, HELD_OUT = 7, 2
-#: Texts whose counts are taken out to learn the weights: about this many, or a tenth of all if that is fewer.
-WEIGHT_TEXTS = 2000
+#: At most so many words and pairs are sent to every task. Results don't depend on it.
+SENT_WORDS, SENT_PAIRS = 1 << 18, 1 << 19
 
-_FREQUENT = 1 << 14
-_OWN_CONTEXT = 240
 _END = np.uint64(0)
-# Context of each word by its place in order of frequency; the last place stands for all other words.
-_CONTEXT = np.minimum(np.arange(_FREQUENT + 1), _OWN_CONTEXT)
-_CONTEXT[_OWN_CONTEXT:] += np.log2(np.arange(_OWN_CONTEXT, _FREQUENT + 1) / _OWN_CONTEXT).astype(int)
-_CONTEXT[_FREQUENT] = _CONTEXT[_FREQUENT - 1] + 1
-_CONTEXTS = int(_CONTEXT[-1]) + 1
-_ROUNDS = 40
+_FIRST, _SECOND = multipliers(2, seed=201)
+_BUCKETS, _ROUNDS = 64, 200
+#: Tokens whose pairs are counted together before they are sent on.
+_TOGETHER = 1 << 20
 
 
 def tokens_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -50,45 +46,74 @@ def tokens_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.key, words.bounds[1:], _END), words.bounds + np.arange(len(words.bounds))
 
 
+def _bucket(n: np.ndarray) -> np.ndarray:
+    """Bucket of words seen ``n`` times: the binary digits of ``n + 1``, less one."""
+    return np.frexp(np.asarray(n, np.float64) + 1)[1] - 1
+
+
+def _bucket_column(n: Column) -> Column:
+    return F.length(F.bin(n + 1)) - 1
+
+
+def pairs_of(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The word before each token; a text begins after an end."""
+    before = np.empty_like(keys)
+    before[1:] = keys[:-1]
+    before[bounds[:-1]] = _END
+    return before
+
+
 @dataclass
-class Vocabulary:
-    """Frequent words with their counts, most frequent first, and the sums over all words."""
+class Lookup:
+    """Sorted hashes and a value for each."""
 
     keys: np.ndarray
-    counts: np.ndarray
+    values: np.ndarray
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each of ``keys`` is here, and its value or 0."""
+        if not len(self.keys):
+            return np.zeros(len(keys), bool), np.zeros(len(keys))
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        found = self.keys[at] == keys
+        return found, np.where(found, self.values[at], 0)
+
+
+@dataclass
+class Model:
+    """Sums over all words, the weight of single words, and the weight of pairs for each bucket of first words."""
+
     tokens: int
     distinct: int
+    single: float
+    pair: np.ndarray
 
-    def __post_init__(self) -> None:
-        self.order = np.argsort(self.keys)
-        self.sorted = self.keys[self.order]
+    def word(self, n: Column) -> Column:
+        """Probability of a word seen ``n`` times, whatever is before it."""
+        return n * (self.single / max(1, self.tokens)) + (1 - self.single) / (self.distinct + 1)
 
-    def places(self, keys: np.ndarray) -> np.ndarray:
-        """Place of each word, or the last place for words that are not frequent."""
-        if not len(self.keys):
-            return np.full(len(keys), _FREQUENT)
-        at = np.minimum(np.searchsorted(self.sorted, keys), len(self.sorted) - 1)
-        return np.where(self.sorted[at] == keys, self.order[at], _FREQUENT)
+    def word_score(self, n: Column) -> Column:
+        """A word's part in the score of a text, pairs aside."""
+        rest = F.array(*[F.lit(float(x)) for x in np.log10(1 - self.pair)])
+        return F.log10(self.word(n)) + rest[_bucket_column(n)]
 
-    def cells(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Context and place of each token; a text begins in the context of an end."""
-        place = self.places(keys)
-        before = np.concatenate((self.places(np.array([_END])), place))[: len(keys)]
-        return _CONTEXT[before], place
+    def gain(self) -> Column:
+        """What a seen pair adds to the score."""
+        odds = F.array(*[F.lit(float(x)) for x in self.pair / (1 - self.pair)])
+        return F.log10(1 + odds[_bucket_column(F.col("before_n"))] * F.col("n") / F.col("before_n") / self.word(F.col("key_n")))
 
 
 @dataclass
-class Model:
-    """What scoring needs: base and model log-probabilities of frequent words, and terms for the others.
+class Counts:
+    """``key`` and ``n`` of all words; ``before``, ``key``, ``n``, ``before_n`` and ``key_n`` of all pairs.
 
-    A word with count ``c`` outside the vocabulary has probability ``slope * c + floor`` in a context.
+    Words seen ``sent_words`` times or more, and pairs seen ``sent_pairs`` times or more, are sent to every task.
     """
 
-    words: Vocabulary
-    log_base: np.ndarray
-    log_pair: np.ndarray
-    slope: np.ndarray
-    floor: np.ndarray
+    words: DataFrame
+    pairs: DataFrame
+    sent_words: int
+    sent_pairs: int
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -103,91 +128,90 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(docs: DataFrame, words: Vocabulary) -> np.ndarray:
-    """Counts by context and place over the texts of ``docs``, a table of fixed size."""
-    shape = (_CONTEXTS, _FREQUENT + 1)
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """``before``, ``key`` and ``n`` of every pair of neighbouring tokens in the texts of ``docs``."""
+    def counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        before, key = (np.concatenate(x) for x in zip(*parts))
+        _, first, n = np.unique(before * _FIRST + key * _SECOND, return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(before[first].view(np.int64)), pa.array(key[first].view(np.int64)), pa.array(n)], ["before", "key", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape[0] * shape[1], np.int64)
+        parts, size = [], 0
         for batch in batches:
-            cells = [np.ravel_multi_index(words.cells(tokens_of(t)[0]), shape) for t in text_chunks(batch.column("text"))]
-            if cells:
-                total += np.bincount(np.concatenate(cells), minlength=len(total))
-        cell = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int32)), pa.array(total[cell])], ["cell", "n"])
+            for texts in text_chunks(batch.column("text")):
+                keys, bounds = tokens_of(texts)
+                parts.append((pairs_of(keys, bounds), keys))
+                size += len(keys)
+                if size >= _TOGETHER:
+                    yield counted(parts)
+                    parts, size = [], 0
+        if parts:
+            yield counted(parts)
+
+    return docs.select("text").mapInArrow(run, "before long, key long, n long").groupBy("before", "key").agg(
+        F.sum("n").alias("n"))
 
-    rows = docs.select("text").mapInArrow(run, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(shape[0] * shape[1])
-    out[rows.column("cell").to_numpy()] = rows.column("n").to_numpy()
-    return out.reshape(shape)
 
+def _with_word_counts(pairs: DataFrame, words: DataFrame, sent: int, word: str) -> DataFrame:
+    """``pairs`` with the count of one of their words; only pairs of rarer words are shuffled for it."""
+    named = words.select(F.col("key").alias(word), F.col("n").alias(f"{word}_n"))
+    frequent = F.broadcast(named.where(F.col(f"{word}_n") >= sent))
+    return pairs.join(frequent, word).unionByName(
+        pairs.join(frequent, word, "left_anti").join(named.where(F.col(f"{word}_n") < sent), word))
 
-def _divide(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.divide(a, b, out=np.zeros(np.broadcast(a, b).shape), where=b > 0)
 
+def _frequent_from(counts: DataFrame, most: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """The count from which on at most ``most`` rows are, and how many rows (second) have each count (first)."""
+    rows = counts.groupBy("n").agg(F.count(F.lit(1)).alias("rows")).toPandas().sort_values("n", ascending=False)
+    n, many = rows["n"].to_numpy(np.int64), rows["rows"].to_numpy(np.int64)
+    fit = int(np.searchsorted(np.cumsum(many), most, "right"))
+    return (int(n[fit - 1]) if fit else (int(n[0]) + 1 if len(n) else 1)), n, many
 
-def _buckets(pairs: np.ndarray) -> np.ndarray:
-    """Frequency bucket of each context."""
-    return np.log2(pairs.sum(axis=1) + 1).astype(int)
 
+def learn_weights(ratio: np.ndarray, tokens: np.ndarray, bucket: np.ndarray, buckets: int) -> np.ndarray:
+    """For each bucket the weight of the first of two estimates that makes the tokens likeliest.
 
-def learn_weights(estimates: np.ndarray, bucket: np.ndarray, buckets: int) -> np.ndarray:
-    """Weights of the estimates (columns) for each bucket that make the held-out tokens (rows) likeliest."""
-    weights = np.full((buckets, estimates.shape[1]), 1 / estimates.shape[1])
+    ``ratio`` is the first estimate over the second, for groups of so many ``tokens``.
+    """
+    weights = np.full(buckets, 0.5)
+    total = np.bincount(bucket, tokens, buckets)
     for _ in range(_ROUNDS):
-        part = weights[bucket] * estimates
-        part /= part.sum(axis=1, keepdims=True)
-        # One token spread evenly keeps buckets without data at even weights.
-        sums = np.column_stack([np.bincount(bucket, p, buckets) for p in part.T]) + 1 / estimates.shape[1]
-        weights = sums / sums.sum(axis=1, keepdims=True)
+        part = weights[bucket] * ratio
+        # One token spread evenly keeps weights between 0 and 1.
+        weights = (np.bincount(bucket, tokens * part / (part + 1 - weights[bucket]), buckets) + 0.5) / (total + 1)
     return weights
 
 
-def fit(words: Vocabulary, pairs: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Model:
-    """The model from all counts; ``keys`` are the tokens of the held-out texts and ``counts`` their counts in all."""
-    context, place = words.cells(keys)
-    own = np.zeros_like(pairs)
-    np.add.at(own, (context, place), 1)
-    rest = pairs - own
-    _, inverse, times = np.unique(keys, return_inverse=True, return_counts=True)
-    left = counts - times[inverse]
-    rare = place == _FREQUENT
-    in_class = np.where(rare, _divide(left, rest[:, _FREQUENT].sum() * np.ones(len(left))), 1.0)
-    uniform = 1 / (words.distinct + 1)
-    estimates = np.column_stack([
-        _divide(rest[context, place], rest.sum(axis=1)[context]) * in_class,
-        left / max(1, words.tokens - len(keys)), np.full(len(keys), uniform)])
-    bucket = _buckets(pairs)
-    weights = learn_weights(estimates, bucket[context], int(bucket.max()) + 1)[bucket]
-
-    share = _divide(pairs, pairs.sum(axis=1, keepdims=True))
-    single = words.counts / max(1, words.tokens)
-    known = share[:, : len(single)] * weights[:, :1] + single * weights[:, 1:2] + weights[:, 2:] * uniform
-    slope = weights[:, 0] * _divide(share[:, _FREQUENT], pairs[:, _FREQUENT].sum() * np.ones(_CONTEXTS))
-    return Model(words, np.log10((words.counts + 1) / (words.tokens + words.distinct + 1)), np.log10(known),
-                 slope + weights[:, 1] / max(1, words.tokens), weights[:, 2] * uniform)
-
-
-def train(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of all texts of ``docs``, and the counts of all their words."""
-    spark = docs.sparkSession
-    path = f"{run_dir(spark, 'word-counts')}/counts"
-    count_words(docs).write.parquet(path)
-    counts = spark.read.parquet(path)
-    tokens, distinct = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "key").limit(_FREQUENT).toPandas()
-    words = Vocabulary(top["key"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), tokens or 0, distinct)
-    pairs = count_pairs(docs, words)
-
-    texts = hashed_sample(docs.select("doc_id", "text"), "doc_id", WEIGHT_TEXTS, 0.1).toPandas()["text"].tolist()
-    keys = np.concatenate([np.zeros(0, np.uint64), *(tokens_of(t)[0] for t in text_chunks(pa.array(texts, pa.string())))])
-    wanted = spark.createDataFrame(pa.table({"key": np.unique(keys).view(np.int64)}))
-    found = counts.join(F.broadcast(wanted), "key").toPandas().sort_values("key")
-    at = np.searchsorted(found["key"].to_numpy(np.int64), keys.view(np.int64))
-    return fit(words, pairs, keys, found["n"].to_numpy(np.int64)[at]), counts
-
-
-def score_texts(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
+def train(docs: DataFrame) -> tuple[Model, Counts]:
+    """The model of all texts of ``docs``, and the counts of all their words and pairs."""
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "word-counts")
+    count_words(docs).write.parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words")
+    sent_words, n, many = _frequent_from(words, SENT_WORDS)
+    tokens, distinct = int((n * many).sum()), int(many.sum())
+    single = learn_weights((n - 1) / max(1, tokens - 1) * (distinct + 1), n * many, np.zeros(len(n), int), 1)[0]
+    model = Model(tokens, distinct, float(single), np.zeros(_BUCKETS))
+
+    count_pairs(docs).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    for word in ("before", "key"):
+        pairs = _with_word_counts(pairs, words, sent_words, word)
+    pairs.write.parquet(f"{folder}/counted-pairs")
+    pairs = spark.read.parquet(f"{folder}/counted-pairs")
+
+    # Pairs whose estimates differ by under a tenth are summed up together.
+    ratio = (F.col("n") - 1) / F.greatest(F.lit(1), F.col("before_n") - 1) / model.word(F.col("key_n") - 1)
+    alike = pairs.select("n", ratio.alias("ratio"), _bucket_column(F.col("before_n")).alias("bucket")).groupBy(
+        "bucket", F.floor(F.log(F.col("ratio") + 1e-9) * 10).alias("step")).agg(
+        F.sum("n").alias("tokens"), (F.sum(F.col("n") * F.col("ratio")) / F.sum("n")).alias("ratio")).toPandas()
+    learned = learn_weights(alike["ratio"].to_numpy(float), alike["tokens"].to_numpy(float),
+                            alike["bucket"].to_numpy(int), _BUCKETS)
+    model.pair = np.where(np.isin(np.arange(_BUCKETS), alike["bucket"]), learned, 0.0)
+    return model, Counts(words, pairs, sent_words, _frequent_from(pairs, SENT_PAIRS)[0])
+
+
+def score_texts(docs: DataFrame, model: Model, counts: Counts) -> DataFrame:
     """Scores of every row of ``docs`` under ``model``, as base-10 logarithms of the text's probability.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (those
@@ -196,57 +220,71 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     columns are ignored; rows that repeat an id are scored each on their own.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    words = model.words
-    unseen = -float(np.log10(words.tokens + words.distinct + 1))
+    unseen = -float(np.log10(model.tokens + model.distinct + 1))
     kind = docs.select("doc_id").schema["doc_id"].dataType.simpleString()
     numbered = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
+    n = F.coalesce("n", F.lit(0))
+    base, score = F.log10(n + 1) + unseen, model.word_score(n)
+
+    top = counts.words.where(F.col("n") >= counts.sent_words).select("key", base.alias("base"), score.alias("score")).toArrow()
+    key = top.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(key)
+    bases, scores = (Lookup(key[order], top.column(c).to_numpy()[order]) for c in ("base", "score"))
+    top = counts.pairs.where(F.col("n") >= counts.sent_pairs).select("before", "key", model.gain().alias("gain")).toArrow()
+    key = top.column("before").to_numpy().view(np.uint64) * _FIRST + top.column("key").to_numpy().view(np.uint64) * _SECOND
+    order = np.argsort(key)
+    shared = spark.sparkContext.broadcast((bases, scores, Lookup(key[order], top.column("gain").to_numpy()[order])))
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's sums over its frequent words."""
-        m = shared.value
+        """Each text's sums over its frequent words and pairs."""
+        bases, scores, gains = shared.value
         for batch in batches:
             for texts in text_chunks(batch.column("text")):
                 keys, bounds = tokens_of(texts)
-                context, place = m.words.cells(keys)
-                known = place < _FREQUENT
-                at = np.where(known, place, 0)
-                sums = [np.add.reduceat(np.where(known, x, 0), bounds[:-1]) if len(m.log_base) else np.zeros(len(texts))
-                        for x in (known, m.log_base.take(at, mode="clip") if len(m.log_base) else known,
-                                  m.log_pair[context, at] if len(m.log_base) else known)]
+                known, base = bases.find(keys)
+                score = scores.find(keys)[1] + gains.find(pairs_of(keys, bounds) * _FIRST + keys * _SECOND)[1]
+                sums = [np.add.reduceat(x, bounds[:-1]) for x in (known.astype(np.int64), base, score)]
                 rows = slice(texts.first, texts.first + len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("row")[rows], batch.column("doc_id")[rows], pa.array(np.diff(bounds)),
-                     pa.array(sums[0].astype(np.int64)), pa.array(sums[1], pa.float64()), pa.array(sums[2], pa.float64())],
+                    [batch.column("row")[rows], batch.column("doc_id")[rows], pa.array(np.diff(bounds)), *map(pa.array, sums)],
                     ["row", "doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every other word with its context."""
-        m = shared.value
-        for batch in batches:
-            row = np.array(batch.column("row"))
-            for texts in text_chunks(batch.column("text")):
-                keys, bounds = tokens_of(texts)
-                context, place = m.words.cells(keys)
-                rare = np.flatnonzero(place == _FREQUENT)
-                text = np.searchsorted(bounds, rare, "right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row[texts.first + text]), pa.array(keys[rare].view(np.int64)),
-                     pa.array(context[rare].astype(np.int16))], ["row", "key", "context"])
-
-    local = numbered.mapInArrow(frequent, f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
-    terms = F.array(*[F.struct(F.lit(float(a)).alias("slope"), F.lit(float(b)).alias("floor"))
-                      for a, b in zip(model.slope, model.floor)])
-    n = F.coalesce("n", F.lit(0))
-    term = terms[F.col("context").cast("int")]
-    rare = numbered.mapInArrow(others, "row long, key long, context short").join(counts, "key", "left").groupBy("row").agg(
-        F.count("n").alias("more_known"), F.sum(F.log10(n + 1) + unseen).alias("more_base"),
-        F.sum(F.log10(term["slope"] * n + term["floor"])).alias("more_score"))
+    def others(pairs: bool) -> DataFrame:
+        """Every other word or pair of each text, and how often it is there."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bases, _, gains = shared.value
+            for batch in batches:
+                row = np.array(batch.column("row"))
+                for texts in text_chunks(batch.column("text")):
+                    keys, bounds = tokens_of(texts)
+                    before = pairs_of(keys, bounds) if pairs else np.zeros_like(keys)
+                    both = before * _FIRST + keys * _SECOND
+                    rare = np.flatnonzero(~(gains.find(both) if pairs else bases.find(keys))[0])
+                    text = np.searchsorted(bounds, rare, "right") - 1
+                    _, first, times = np.unique(mix(both[rare]) + text.astype(np.uint64) * _FIRST,
+                                                return_index=True, return_counts=True)
+                    rare, text = rare[first], text[first]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(row[texts.first + text]), pa.array(before[rare].view(np.int64)),
+                         pa.array(keys[rare].view(np.int64)), pa.array(times)], ["row", "before", "key", "times"])
+
+        return numbered.mapInArrow(run, "row long, before long, key long, times long")
+
+    local = numbered.mapInArrow(
+        frequent, f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
+    times = F.col("times")
+    rare = others(False).drop("before").join(counts.words.where(F.col("n") < counts.sent_words), "key", "left").select(
+        "row", F.when(F.col("n").isNotNull(), times).otherwise(0).alias("known"), (base * times).alias("base"),
+        (score * times).alias("more"))
+    seen = counts.pairs.where(F.col("n") < counts.sent_pairs).select("before", "key", model.gain().alias("gain"))
+    paired = others(True).join(seen, ["before", "key"]).select(
+        "row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), (F.col("gain") * times).alias("more"))
+    more = rare.unionByName(paired).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("known", "base", "more")])
     zero = F.lit(0)
-    return local.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", zero)).alias("n_known"),
-        (F.col("base_score") + F.coalesce("more_base", zero)).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", zero)).alias("score"))
+    return local.join(more, "row", "left").select(
+        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("known", zero)).alias("n_known"),
+        (F.col("base_score") + F.coalesce("base", zero)).alias("base_score"),
+        (F.col("score") + F.coalesce("more", zero)).alias("score"))
 
 
 def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -255,4 +293,4 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     model, counts = train(docs.where(~held_out))
     return score_texts(docs, model, counts).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.words.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

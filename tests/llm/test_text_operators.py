@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -247,16 +248,27 @@ def test_interpolated_scores(spark, none):
     assert unseen.where("n_known = 0 AND score <= 0").count() == len(rows)
 
 
-def test_probabilities_add_up():
-    words = interpolated_lm.Vocabulary(np.arange(5, dtype=np.uint64), np.array([40, 30, 20, 5, 5]), 100, 5)
-    keys = np.random.default_rng(0).choice(5, 100, p=[0.4, 0.3, 0.2, 0.05, 0.05]).astype(np.uint64)
-    context, place = words.cells(keys)
-    pairs = np.zeros((interpolated_lm._CONTEXTS, interpolated_lm._FREQUENT + 1))
-    np.add.at(pairs, (context, place), 1)
-    model = interpolated_lm.fit(words, np.maximum(pairs * 3, 0), keys, words.counts[place] * 3)
-    seen = pairs.sum(axis=1) > 0
-    total = (10 ** model.log_pair[seen, :5]).sum(axis=1) + model.floor[seen]
-    assert total == pytest.approx(1, abs=1e-6)
+@pytest.mark.parametrize("sent", [4, 1 << 18])
+def test_every_pair_counts_and_probabilities_add_up(spark, monkeypatch, sent):
+    monkeypatch.setattr(interpolated_lm, "SENT_WORDS", sent)
+    monkeypatch.setattr(interpolated_lm, "SENT_PAIRS", sent)
+    texts = [prose(i, 30) for i in range(60)]
+    model, counts = interpolated_lm.train(documents(spark, [(i, t, "a") for i, t in enumerate(texts)]))
+    runs = [[None, *t.split(), None] for t in texts]
+    words, pairs = Counter(w for r in runs for w in r[1:]), Counter(p for r in runs for p in itertools.pairwise(r))
+    assert counts.pairs.count() == len(pairs) and 0 < model.single < 1
+
+    def chance(before, word):
+        weight = model.pair[(words[before] + 1).bit_length() - 1]
+        alone = model.single * words[word] / words.total() + (1 - model.single) / (len(words) + 1)
+        return weight * pairs[before, word] / max(1, words[before]) + (1 - weight) * alone
+
+    for before in words:
+        assert sum(chance(before, w) for w in [*words, "never seen"]) == pytest.approx(1)
+    new = [*texts[:5], "river never seen stone river never", ""]
+    got = interpolated_lm.score_texts(documents(spark, [(i, t, "a") for i, t in enumerate(new)]), model, counts).collect()
+    want = [sum(math.log10(chance(*p)) for p in itertools.pairwise([None, *t.split(), None])) for t in new]
+    assert [r.score for r in sorted(got, key=lambda r: r.doc_id)] == pytest.approx(want)
 
 
 def test_data_folder_scores_held_out_labels(spark, data_dir):
