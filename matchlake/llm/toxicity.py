@@ -5,8 +5,8 @@ allowed: a triple counts less for every letter skipped. An insult with letters
 inserted still shares most triples with the plain one; signs and digits inside
 a word are passed over, and letters standing alone in a row are read as one word.
 
-Training reads labelled texts sentence by sentence. A toxic text need hold only
-one toxic sentence, and that only one toxic word, so the machine is trained in
+Texts are read word by word, so insults made of several ordinary words are not
+recognised. A toxic text need hold only one toxic word, so the machine is trained in
 turns: the worst words of each toxic text, those at least half as bad as its
 very worst, against the worst of the clean ones, found with the machine of the
 turn before. Each toxic word is also shown with a letter inserted. Kernel values with landmark
