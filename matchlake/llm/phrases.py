@@ -36,9 +36,24 @@ _LOWER[65:91] += 32
 _BEFORE, _NEXT = multipliers(2, seed=301)
 
 #: Text whose runs are counted together, and the most entries a summary should need.
-_TOGETHER, _ENTRIES = 1 << 24, 1 << 20
-#: Bits of a filter. When it fills up, more rare runs are counted exactly; none is lost.
-_BITS = 1 << 26
+_TOGETHER, _ENTRIES = 1 << 23, 1 << 20
+#: Summaries tell runs apart by so many bits of their hashes, and filters have so many places.
+#: Runs that share a key or a place can only add to those counted exactly; none is lost.
+_KEY_BITS, _BITS = 48, 1 << 26
+
+
+def short(hashes: np.ndarray) -> np.ndarray:
+    """The first bits of each hash."""
+    return hashes >> np.uint64(64 - _KEY_BITS)
+
+
+def pack_sorted(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them, lowest bytes first, which compresses well."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
 
 
 class Runs:
@@ -70,7 +85,7 @@ class Runs:
                 passed = passed[:-1] & passed[1:] & (self.piece[length - 1:] == self.piece[:len(run)])
             at = np.flatnonzero(passed)
             if length in filters:
-                bit = run[at] & np.uint64(_BITS - 1)
+                bit = short(run[at]) & np.uint64(_BITS - 1)
                 at = at[filters[length][bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1]
                 passed = np.zeros(len(run), bool)
                 passed[at] = True
@@ -119,15 +134,15 @@ class Summary:
 def _summarise(docs: DataFrame, lengths: range, filters: dict[int, np.ndarray], parts: int, least: int) -> DataFrame:
     """Hashes (``key``) of all runs of these lengths that occur ``least`` times or more, and of few others."""
     spark = docs.sparkSession
-    shared, shift = spark.sparkContext.broadcast(filters), np.uint64(65 - parts.bit_length())
+    shared, shift = spark.sparkContext.broadcast(filters), np.uint64(_KEY_BITS + 1 - parts.bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Counted hashes, one row for each range of them."""
         for runs, _, _ in runs_of(batches):
-            found = [keys for length, _, keys in runs.possible(lengths[-1], shared.value) if length in lengths]
+            found = [short(keys) for length, _, keys in runs.possible(lengths[-1], shared.value) if length in lengths]
             keys, counts = np.unique(np.concatenate(found), return_counts=True)
-            bounds = np.searchsorted(keys >> shift, np.arange(parts + 1, dtype=np.uint64)) if parts > 1 else [0, len(keys)]
-            rows = [(part, int(counts[a:b].sum()), keys[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes())
+            bounds = np.searchsorted(keys >> shift, np.arange(parts + 1, dtype=np.uint64))
+            rows = [(part, int(counts[a:b].sum()), pack_sorted(keys[a:b]), counts[a:b].astype(np.uint32).tobytes())
                     for part, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["part", "mass", "keys", "counts"])
@@ -137,7 +152,7 @@ def _summarise(docs: DataFrame, lengths: range, filters: dict[int, np.ndarray],
         for batch in batches:
             for part, total, keys, counts in zip(*[batch.column(c).to_pylist() for c in ("part", "total", "keys", "counts")]):
                 summary = summaries.setdefault(part, Summary(total // least + 1))
-                summary.merge(np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.uint32).astype(np.int64))
+                summary.merge(unpack_sorted(keys), np.frombuffer(counts, np.uint32).astype(np.int64))
         for summary in summaries.values():
             yield pa.RecordBatch.from_arrays([pa.array(summary.frequent(least).view(np.int64))], ["key"])
 
