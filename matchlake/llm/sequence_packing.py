@@ -49,7 +49,7 @@ _LOWER[65:91] += 32
 _PLAIN = re.compile("[a-zß-öø-ÿ]+").fullmatch
 
 #: Text tokenized together, and different words remembered by a task.
-_TOGETHER, _REMEMBERED = 1 << 22, 1 << 21
+_TOGETHER, _REMEMBERED = 1 << 21, 1 << 20
 
 
 class WordTokenizer:
