@@ -40,6 +40,8 @@ _TOGETHER, _ENTRIES = 1 << 23, 1 << 20
 #: Summaries tell runs apart by so many bits of their hashes, and filters have so many places.
 #: Runs that share a key or a place can only add to those counted exactly; none is lost.
 _KEY_BITS, _BITS = 48, 1 << 26
+#: One in so many occurrences of a frequent run gives its text.
+_NAMING = 64
 
 
 def short(hashes: np.ndarray) -> np.ndarray:
@@ -47,6 +49,12 @@ def short(hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(64 - _KEY_BITS)
 
 
+def passes(filter_: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether a filter has the places of these hashes set."""
+    place = short(hashes) & np.uint64(_BITS - 1)
+    return filter_[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
 def pack_sorted(keys: np.ndarray) -> bytes:
     """Sorted keys as the steps between them, lowest bytes first, which compresses well."""
     return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -74,10 +82,15 @@ class Runs:
         self.end = np.flatnonzero(filled & np.concatenate((~joined, [True]))[:len(filled)]) + 1
         self.text = np.searchsorted(texts.ends, self.start, "right") - 1
         self.piece = np.cumsum(end | edge[:-1])[self.start]
-        self.word = mix(span_hashes(self.data, self.start, self.end) + languages[self.text])
+        self.language = languages[self.text]
+        self.word = mix(span_hashes(self.data, self.start, self.end) + self.language)
 
     def possible(self, longest: int, filters: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length, where runs begin whose parts all pass the ``filters``, and their hashes."""
+        """For each length, where runs begin whose parts all pass the ``filters``, and their hashes.
+
+        Before each word is a run of no words, which is the same for all of a language.
+        """
+        yield 0, np.arange(len(self.word)), self.language
         run, passed = self.word, np.ones(len(self.word), bool)
         for length in range(1, longest + 1):
             if length > 1:
@@ -85,8 +98,7 @@ class Runs:
                 passed = passed[:-1] & passed[1:] & (self.piece[length - 1:] == self.piece[:len(run)])
             at = np.flatnonzero(passed)
             if length in filters:
-                bit = short(run[at]) & np.uint64(_BITS - 1)
-                at = at[filters[length][bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1]
+                at = at[passes(filters[length], run[at])]
                 passed = np.zeros(len(run), bool)
                 passed[at] = True
             yield length, at, run[at]
@@ -110,7 +122,7 @@ def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Runs, list[str]
 class Summary:
     """Misra-Gries counts: each is too low by at most ``lost``, and what is missing occurred ``lost`` times at most."""
 
-    def __init__(self, capacity: int):
+    def __init__(self, capacity: int | None):
         self.capacity, self.lost = capacity, 0
         self.keys, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
@@ -119,28 +131,34 @@ class Summary:
         order = np.argsort(keys, kind="stable")
         first = np.flatnonzero(np.concatenate(([True], np.diff(keys[order]) > 0)))
         self.keys, self.counts = keys[order][first], np.add.reduceat(counts[order], first)
-        over = len(self.keys) - self.capacity
+        over = len(self.keys) - self.capacity if self.capacity else 0
         if over > 0:
             lowered = np.partition(self.counts, over - 1)[over - 1]
             self.lost += int(lowered)
             kept = self.counts > lowered
             self.keys, self.counts = self.keys[kept], self.counts[kept] - lowered
 
-    def frequent(self, least: int) -> np.ndarray:
-        """Keys that may have occurred ``least`` times."""
-        return self.keys[self.counts + self.lost >= least]
+    def frequent(self, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys that may have occurred ``least`` times, and their counts."""
+        kept = self.counts + self.lost >= least
+        return self.keys[kept], self.counts[kept]
 
 
-def _summarise(docs: DataFrame, lengths: range, filters: dict[int, np.ndarray], parts: int, least: int) -> DataFrame:
-    """Hashes (``key``) of all runs of these lengths that occur ``least`` times or more, and of few others."""
+def _summarise(docs: DataFrame, lengths: range, filters: dict[int, np.ndarray], parts: int, least: int,
+               exact: bool = False) -> DataFrame:
+    """``key`` and ``n`` of all runs of these lengths that occur ``least`` times or more, and of few others.
+
+    With ``exact``, summaries are never full, and keys are whole hashes.
+    """
     spark = docs.sparkSession
-    shared, shift = spark.sparkContext.broadcast(filters), np.uint64(_KEY_BITS + 1 - parts.bit_length())
+    shared, bits = spark.sparkContext.broadcast(filters), 64 if exact else _KEY_BITS
+    shift = np.uint64(bits + 1 - parts.bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Counted hashes, one row for each range of them."""
         for runs, _, _ in runs_of(batches):
-            found = [short(keys) for length, _, keys in runs.possible(lengths[-1], shared.value) if length in lengths]
-            keys, counts = np.unique(np.concatenate(found), return_counts=True)
+            found = [keys for length, _, keys in runs.possible(lengths[-1], shared.value) if length in lengths]
+            keys, counts = np.unique(np.concatenate(found) >> np.uint64(64 - bits), return_counts=True)
             bounds = np.searchsorted(keys >> shift, np.arange(parts + 1, dtype=np.uint64))
             rows = [(part, int(counts[a:b].sum()), pack_sorted(keys[a:b]), counts[a:b].astype(np.uint32).tobytes())
                     for part, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
@@ -151,20 +169,21 @@ def _summarise(docs: DataFrame, lengths: range, filters: dict[int, np.ndarray],
         summaries: dict[int, Summary] = {}
         for batch in batches:
             for part, total, keys, counts in zip(*[batch.column(c).to_pylist() for c in ("part", "total", "keys", "counts")]):
-                summary = summaries.setdefault(part, Summary(total // least + 1))
+                summary = summaries.setdefault(part, Summary(None if exact else total // least + 1))
                 summary.merge(unpack_sorted(keys), np.frombuffer(counts, np.uint32).astype(np.int64))
         for summary in summaries.values():
-            yield pa.RecordBatch.from_arrays([pa.array(summary.frequent(least).view(np.int64))], ["key"])
+            keys, counts = summary.frequent(least)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
     path = f"{run_dir(spark, 'phrases')}/counts"
     docs.select("lang", "text").mapInArrow(count, "part long, mass long, keys binary, counts binary").write.parquet(path)
     counted = spark.read.parquet(path)
     total = counted.groupBy("part").agg(F.sum("mass").alias("total"))
-    return counted.join(total, "part").repartition(parts, "part").mapInArrow(merge, "key long")
+    return counted.join(total, "part").repartition(parts, "part").mapInArrow(merge, "key long, n long")
 
 
 def _filter(keys: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with the last bits of every key set."""
+    """A bitmap of fixed size with the place of every ``key``, a shortened hash, set."""
     place = F.col("key").bitwiseAND(F.lit(_BITS - 1)) + 1
     rows = keys.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
@@ -175,11 +194,37 @@ def _filter(keys: DataFrame) -> np.ndarray:
     return out
 
 
+def _name(docs: DataFrame, keys: DataFrame, longest: int, filters: dict[int, np.ndarray], one_in: int) -> DataFrame:
+    """``key``, ``lang``, ``phrase`` and ``words`` of the runs in ``keys``, from one in so many of their occurrences."""
+    wanted = _filter(keys.select(F.shiftrightunsigned("key", 64 - _KEY_BITS).alias("key")))
+    shared = docs.sparkSession.sparkContext.broadcast((filters, wanted))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filters, wanted = shared.value
+        seen, turn = np.zeros(0, np.uint64), 0
+        for runs, names, which in runs_of(batches):
+            rows = []
+            for length, at, hashes in runs.possible(longest, filters):
+                at, hashes, turn = at[turn % one_in:: one_in], hashes[turn % one_in:: one_in], turn + 1
+                hashes, first = np.unique(hashes, return_index=True)
+                new = passes(wanted, hashes) & ~np.isin(hashes, seen, assume_unique=True)
+                seen = np.concatenate((seen, hashes[new]))
+                rows += [(key, names[which[runs.text[i]]], runs.phrase(i, length), length)
+                         for key, i in zip(hashes[new].view(np.int64).tolist(), at[first[new]].tolist())]
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.string(), pa.int32()))],
+                    ["key", "lang", "phrase", "words"])
+
+    return docs.select("lang", "text").mapInArrow(run, "key long, lang string, phrase string, words int")
+
+
 def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
     """``lang``, ``phrase``, ``words`` and ``n`` of every run of up to ``longest`` words that occurs ``least`` times.
 
     The phrase of no words stands for the number of all words of a language.
     """
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "phrases")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # A word and what parts it from the next take two bytes at least.
     parts = 1 << max(6, (size // 2 * max(1, longest - 2) // least // _ENTRIES).bit_length())
@@ -188,23 +233,15 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
         if lengths and lengths[0] <= longest:
             found = _filter(_summarise(docs, lengths, filters, parts, least))
             filters = filters | {length: found for length in lengths}
-    shared = docs.sparkSession.sparkContext.broadcast(filters)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs, names, which in runs_of(batches):
-            words = np.bincount(which[runs.text], minlength=len(names))
-            rows = [(name, "", 0, n) for name, n in zip(names, words.tolist()) if n]
-            for length, at, keys in runs.possible(longest, shared.value):
-                _, first, n = np.unique(keys, return_index=True, return_counts=True)
-                rows += [(names[which[runs.text[i]]], runs.phrase(i, length), length, k)
-                         for i, k in zip(at[first].tolist(), n.tolist())]
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*rows), (pa.string(), pa.string(), pa.int32(), pa.int64()))],
-                    ["lang", "phrase", "words", "n"])
 
-    return docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, words int, n long").groupBy(
-        "lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
+    _summarise(docs, range(longest + 1), filters, parts, least, exact=True).write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+    # Most runs get their text from a few occurrences; the others are looked up once more, in all of them.
+    _name(docs, counts, longest, filters, _NAMING).write.parquet(f"{folder}/names")
+    missing = counts.join(spark.read.parquet(f"{folder}/names"), "key", "left_anti")
+    _name(docs, missing, longest, filters, 1).write.mode("append").parquet(f"{folder}/names")
+    names = spark.read.parquet(f"{folder}/names").dropDuplicates(["key"])
+    return counts.join(names, "key").select("lang", "phrase", "words", "n")
 
 
 def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, top: int = TOP) -> DataFrame:

@@ -146,7 +146,7 @@ def test_summaries_keep_every_frequent_key():
         assert len(summary.keys) <= summary.capacity
     true = dict(zip(*np.unique(keys, return_counts=True)))
     assert 0 < summary.lost < least
-    assert {k for k, n in true.items() if n >= least} <= set(summary.frequent(least).tolist())
+    assert {k for k, n in true.items() if n >= least} <= set(summary.frequent(least)[0].tolist())
     assert all(n <= true[k] <= n + summary.lost for k, n in zip(summary.keys, summary.counts))
 
 
