@@ -145,72 +145,74 @@ def list_sizes(df: DataFrame) -> DataFrame:
 # Record variants -----------------------------------------------------------------------------
 
 
+_SCALARS = ("string", "number", "boolean")
+Keys = tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class VariantLayout:
-    """Leaf and list paths of record variants: the declared ones plus those seen."""
+    """Fields of record variants: ``leaves`` of the record, and the leaves of the elements of each list.
 
-    leaves: list[tuple[str, ...]]
-    lists: list[tuple[str, ...]]
+    No keys stand for an element that is a scalar itself.
+    """
+
+    leaves: list[Keys]
+    lists: dict[Keys, list[Keys]]
 
     @classmethod
-    def from_nodes(cls, nodes: DataFrame) -> VariantLayout:
-        """Layout from the distinct (path, kind) pairs of :func:`record_nodes`.
+    def from_structure(cls, structure: DataFrame, declared: bool = True) -> VariantLayout:
+        """Layout from the result of :func:`record_structure`, which is a schema, not data.
 
-        Only the distinct paths reach the driver: a schema, not data.
+        A field is a leaf if any record has a text, number or boolean there. With
+        ``declared``, declared fields come first, whether seen or not, and keep
+        their declared role: a wrong-kind value there adds no column or table.
         """
-        kinds = (
-            nodes.groupBy("path")
-            .agg(
-                F.max((F.col("kind") == "array").cast("int")).alias("is_list"),
-                F.max(((F.col("kind") != "array") & (F.col("kind") != "object")).cast("int")).alias("is_leaf"),
-            )
-            .collect()
-        )
-        declared = leaf_paths(schema.RECORD)
-        leaves = [lf.keys for lf in declared if not lf.is_list]
-        lists = [lf.keys for lf in declared if lf.is_list]
-        # Every declared path keeps its declared role: a wrong-kind value there
-        # (an object given as [], a list given as text) adds no column or table.
-        known = {tuple(p.split(".")) for p in schema.declared_kinds()}
-        extra_leaves, extra_lists = [], []
-        for row in sorted(kinds, key=lambda r: r["path"]):
-            keys = tuple(row["path"].split("."))
-            if keys in known:
-                continue
-            if row["is_list"]:
-                extra_lists.append(keys)
-            if row["is_leaf"]:
-                extra_leaves.append(keys)
-        return cls(leaves + extra_leaves, lists + extra_lists)
-
-
-_DECLARED_ELEMENTS = {lf.keys: lf.dtype.elementType for lf in leaf_paths(schema.RECORD) if lf.is_list}
+        leaves: dict[Keys, None] = {}
+        lists: dict[Keys, dict[Keys, None]] = {}
+        known = set()
+        if declared:
+            known = {tuple(p.split(".")) for p in schema.declared_kinds()}
+            for leaf in leaf_paths(schema.RECORD):
+                if leaf.is_list:
+                    lists[leaf.keys] = {(f,): None for f in leaf.dtype.elementType.fieldNames()}
+                else:
+                    leaves[leaf.keys] = None
+        rows = sorted((tuple(r["list"] or ()), tuple(r["keys"]), r["kind"]) for r in structure.collect())
+        for list_, keys, kind in rows:
+            if not list_ and keys and keys not in known:
+                if kind == "array":
+                    lists.setdefault(keys, {})
+                elif kind in _SCALARS:
+                    leaves[keys] = None
+        for list_, keys, kind in rows:
+            if list_ in lists and kind in _SCALARS:
+                lists[list_][keys] = None
+        return cls(list(leaves), {list_: list(fields) for list_, fields in lists.items()})
+
+
+def _columns(value, fields: list[Keys]) -> list:
+    """One text column for each field below ``value``; blanks as NULL."""
+    names = ["_".join(k) or "value" for k in fields]
+    _check_unique(names, "leaf")
+    return [blank_to_null(resp.variant_text(value, k)).alias(n) for k, n in zip(fields, names)]
 
 
 def variant_parent(records: DataFrame, layout: VariantLayout, carry: tuple[str, ...] = ()) -> DataFrame:
     """Parent table of record variants: one text column per leaf path, then ``carry``."""
-    names = [("_".join(k)) for k in layout.leaves]
-    _check_unique(names, "leaf")
-    cols = [blank_to_null(resp.variant_text(F.col("record"), k)).alias(n) for k, n in zip(layout.leaves, names)]
-    return records.select(*cols, *carry)
+    return records.select(*_columns(F.col("record"), layout.leaves), *carry)
 
 
-def variant_child(records: DataFrame, keys: tuple[str, ...], key: str = "match_id",
+def variant_child(records: DataFrame, keys: Keys, fields: list[Keys], key: str = "match_id",
                   carry: tuple[str, ...] = ()) -> DataFrame:
-    """Child table of one list path of record variants.
+    """Child table of one list path of record variants: the elements' ``fields``, then the parent key.
 
-    Declared lists give their element fields; other lists give each element's
-    text as ``value``. An absent or non-array list gives no rows.
+    An absent or non-array list gives no rows.
     """
+    if key in ["_".join(k) for k in fields]:
+        raise ValueError(f"elements of {'.'.join(keys)} have their own {key!r}")
     parent_key = blank_to_null(resp.variant_text(F.col("record"), (key,))).alias(key)
     exploded = records.select(F.explode(resp.variant_list(F.col("record"), keys)).alias("_e"), parent_key, *carry)
-    elem = _DECLARED_ELEMENTS.get(keys)
-    if isinstance(elem, T.StructType):
-        st = resp.element_struct(F.col("_e"), elem.fieldNames())
-        return exploded.select(st.alias("_s"), key, *carry).select(
-            *[blank_to_null(F.col("_s")[f]).alias(f) for f in elem.fieldNames()], key, *carry
-        )
-    return exploded.select(blank_to_null(F.try_variant_get("_e", "$", "string")).alias("value"), key, *carry)
+    return exploded.select(*_columns(F.col("_e"), fields), key, *carry)
 
 
 def variant_normalize(records: DataFrame, layout: VariantLayout, key: str = "match_id",
@@ -219,8 +221,8 @@ def variant_normalize(records: DataFrame, layout: VariantLayout, key: str = "mat
     tables = {root: variant_parent(records, layout, carry)}
     names = ["_".join(k) for k in layout.lists]
     _check_unique(names + [root], "list")
-    for keys, name in zip(layout.lists, names):
-        tables[name] = variant_child(records, keys, key, carry)
+    for (keys, fields), name in zip(layout.lists.items(), names):
+        tables[name] = variant_child(records, keys, fields, key, carry)
     return tables
 
 

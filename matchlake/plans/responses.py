@@ -55,10 +55,9 @@ def quarantine_rejected(spark: SparkSession, responses: DataFrame, path: str) ->
     rejected = S.classify_responses(responses).where(~F.col("accepted")).select(
         "response_id", "window_id", "requested_at", "status_code", "reason", "body"
     )
-    new = rejected
-    if storage.exists(spark, path):
-        new = anti_join_null_safe(rejected, spark.read.parquet(path), "response_id")
-    new.write.mode("append").parquet(path)
+    known = storage.read_if_exists(spark, path)
+    new = rejected if known is None else anti_join_null_safe(rejected, known, "response_id")
+    storage.append_rows(spark, new, path, known_nonempty=known is None)
     return rejected
 
 
@@ -68,50 +67,44 @@ def response_quarantine(spark: SparkSession, root: str) -> DataFrame:
     responses = read_responses(spark, root)
     quarantine_rejected(spark, responses, path)
     quarantine_rejected(spark, responses, path)
-    return spark.read.parquet(path)
+    return storage.read(spark, path)
 
 
 def feed_json_scan(spark: SparkSession, root: str) -> DataFrame:
     """One row per record: ids, key text fields, list sizes and whether it has a venue object."""
-    recs = accepted_records(spark, root)
-    typed = S.typed_records(recs.withColumn(
-        "has_venue", F.try_variant_get("record", "$['venue']", "map<string,variant>").isNotNull()
-    ), RECORD_ID + ["has_venue"])
-    def size(c: Column) -> Column:
-        return F.when(c.isNotNull(), F.size(c))
-
-    lineup = F.col("lineup")
-    lineups = None
-    for side in schema.SIDES:
-        for lst in ("starting_lineups", "substitutes"):
-            sz = size(lineup[side][lst])
-            lineups = sz if lineups is None else lineups + sz
-    return typed.select(
-        "response_id", "element_index", "match_id", "match_round", "match_time",
-        size(F.col("goalscorer")).alias("goal_count"),
-        size(F.col("cards")).alias("card_count"),
-        lineups.alias("lineup_count"),
-        "has_venue",
+    record = F.col("record")
+
+    def size(*keys: str) -> Column:
+        # One field is enough to count the elements.
+        elements = F.try_variant_get(record, S.json_path(keys), "array<struct<time: string>>")
+        return F.when(elements.isNotNull(), F.size(elements))
+
+    lineups = [size("lineup", side, name) for side in schema.SIDES for name in ("starting_lineups", "substitutes")]
+    return accepted_records(spark, root).select(
+        *RECORD_ID, *[S.variant_text(record, (name,)).alias(name) for name in ("match_id", "match_round", "match_time")],
+        size("goalscorer").alias("goal_count"),
+        size("cards").alias("card_count"),
+        (lineups[0] + lineups[1] + lineups[2] + lineups[3]).alias("lineup_count"),
+        F.try_variant_get(record, "$['venue']", "map<string,variant>").isNotNull().alias("has_venue"),
     )
 
 
-def _nodes(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    recs = cut_lineage(accepted_records(spark, root).select(*RECORD_ID, "record"))
-    return recs, S.record_nodes(recs, RECORD_ID)
-
-
 def feed_leaf_paths(spark: SparkSession, root: str) -> DataFrame:
     """Every leaf path over all records with the JSON kinds seen there and how many records have it."""
-    _, nodes = _nodes(spark, root)
-    return leaf_path_summary(nodes)
+    return leaf_path_summary(S.record_structure(accepted_records(spark, root)))
+
+
+def _record_paths(structure: DataFrame) -> DataFrame:
+    """``path``, ``kind`` and ``n`` of the fields of records, those of list elements left out."""
+    return structure.where(F.col("list").isNull() & (F.size("keys") > 0)).select(
+        F.array_join("keys", ".").alias("path"), "kind", "n")
 
 
-def leaf_path_summary(nodes: DataFrame) -> DataFrame:
-    leaves = nodes.where(F.col("kind") != "object")
-    return leaves.groupBy("path").agg(
+def leaf_path_summary(structure: DataFrame) -> DataFrame:
+    return _record_paths(structure).where(F.col("kind") != "object").groupBy("path").agg(
         F.array_join(F.array_sort(F.collect_set("kind")), ",").alias("kinds"),
         F.max(F.col("kind") == "array").alias("is_list"),
-        F.count(F.lit(1)).alias("record_count"),
+        F.sum("n").alias("record_count"),
     )
 
 
@@ -121,11 +114,11 @@ def feed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
     The declared paths are a small literal table joined to the distinct
     (path, kind) counts, so only aggregated counts meet the declaration.
     """
-    recs, nodes = _nodes(spark, root)
+    structure = cut_lineage(S.record_structure(accepted_records(spark, root)))
     declared = spark.createDataFrame(sorted(schema.declared_kinds().items()), "path string, declared string")
-    per_kind = nodes.groupBy("path", "kind").agg(F.count(F.lit(1)).alias("n"))
+    per_kind = _record_paths(structure)
     per_path = per_kind.groupBy("path").agg(F.sum("n").alias("present"))
-    total = recs.count()
+    total = structure.where(F.col("list").isNull() & (F.size("keys") == 0)).agg(F.sum("n")).first()[0] or 0
     undeclared = per_path.join(declared, "path", "left_anti").select(
         "path", F.lit("undeclared").alias("issue"), F.col("present").alias("record_count"))
     missing = declared.join(per_path, "path", "left").select(
@@ -250,29 +243,61 @@ def check_windows(plan: DataFrame, classified_responses: DataFrame) -> None:
         raise RuntimeError(f"{failed} planned window(s) have no accepted response")
 
 
-def staging_tables(records: DataFrame, nodes: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Split record variants into ``matches`` and one table per list path.
+def staging_tables(records: DataFrame, carry: tuple[str, ...] = (), declared: bool = True) -> dict[str, DataFrame]:
+    """Split record variants into ``matches`` and one table per list path, ``carry`` columns last.
 
-    Declared fields always become columns; other paths seen in the records
-    pass through (``venue.city`` becomes ``venue_city``).
+    Declared fields always become columns, unless ``declared`` is false; other
+    fields of records and list elements pass through (``venue.city`` becomes
+    ``venue_city``).
+    """
+    return N.variant_normalize(records, N.VariantLayout.from_structure(S.record_structure(records), declared), carry=carry)
+
+
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, filled values, distinct values and longest value of every column of ``tables``.
+
+    Every table is read once, as (table, column, value) rows that are counted
+    before they are shuffled, so a common value costs one row for each task.
+    """
+    parts = [df.select(F.lit(name).alias("table_name"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in df.columns])))
+        for name, df in tables.items()]
+    values = parts[0]
+    for part in parts[1:]:
+        values = values.unionByName(part)
+    names = ["table_name", "column_name"]
+    filled = F.col("value").isNotNull()
+    return values.groupBy(*names, "value").agg(F.count(F.lit(1)).alias("n")).groupBy(*names).agg(
+        F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(filled, F.col("n"))), F.lit(0)).alias("filled"),
+        F.count("value").alias("distinct_values"), F.max(F.length("value")).alias("max_length"))
+
+
+def staging_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of every column that fetched records bring into staging, undeclared ones included.
+
+    The staging tables are written with exactly the columns in which any record
+    or list element has a text, number or boolean.
     """
-    if nodes is None:
-        nodes = S.record_nodes(records, RECORD_ID)
-    layout = N.VariantLayout.from_nodes(nodes)
-    return N.variant_normalize(records, layout)
+    records = cut_lineage(accepted_records(spark, root).select(*RECORD_ID, "record"))
+    target = run_dir(spark, "staging_column_profile")
+    tables = {name: df for name, df in staging_tables(records, declared=False).items() if df.columns}
+    written = {name: materialize(spark, df, f"{target}/{name}") for name, df in tables.items()}
+    return column_profile(written)
 
 
 def extract_load(spark: SparkSession, root: str, target: str, max_length: int | None = None) -> dict[str, DataFrame]:
     """Load every accepted response of the plan's windows into staging under ``target``.
 
-    Each staging table is replaced as a whole. With ``max_length`` a text
+    Each staging table is replaced as a whole. Records that can't be read whole
+    are kept as text in ``_unread_records`` beside the tables. With ``max_length`` a text
     value longer than that many characters fails the load.
     """
     plan = read_plan(spark, root)
     # Bodies are parsed once; the window check and the decoding share the result.
     c = cut_lineage(S.classify_responses(read_responses(spark, root)).select(
-        "response_id", "window_id", "league_id", "requested_at", "accepted", "records"))
+        "response_id", "window_id", "league_id", "requested_at", "accepted", "records", "unread"))
     check_windows(plan, c)
+    materialize(spark, S.unread_records(c), f"{target}/_unread_records")
     recs = S.decode_records(c).join(plan.select("window_id"), "window_id", "left_semi")
     recs = cut_lineage(recs.select(*RECORD_ID, "requested_at", "record"))
     tables = staging_tables(recs)

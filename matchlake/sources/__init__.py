@@ -3,9 +3,9 @@
 from matchlake.sources.responses import (
     classify_responses,
     decode_records,
-    record_nodes,
+    record_structure,
     typed_records,
 )
 from matchlake.sources.tables import read_table
 
-__all__ = ["classify_responses", "decode_records", "read_table", "record_nodes", "typed_records"]
+__all__ = ["classify_responses", "decode_records", "read_table", "record_structure", "typed_records"]

@@ -103,12 +103,16 @@ class HttpTransport:
             time.sleep(self.backoff * (attempt + 1))
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def accepted_records(reply: Reply) -> list | None:
     """The records of an accepted try, None for a rejected one."""
     if reply.status != 200:
         return None
     try:
-        value = json.loads(reply.body)
+        value = json.loads(reply.body, parse_constant=_no_constant)
     except ValueError:
         return None
     return value if isinstance(value, list) else None

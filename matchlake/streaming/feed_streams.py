@@ -204,24 +204,18 @@ def ingest_responses(spark: SparkSession, root: str, folder: str, max_files: int
     batch already wrote, so appends happen once across restarts.
     """
     from matchlake.plans.loads import incremental_append
-    from matchlake.plans.responses import quarantine_rejected
-    from matchlake.operators import normalize as N
+    from matchlake.plans.responses import quarantine_rejected, staging_tables
     from matchlake.sources import responses as S
 
-    names: set[str] = set()
-
     def sink(batch: DataFrame, epoch: int) -> None:
         quarantine_rejected(spark, batch, f"{folder}/_quarantine")
         recs = cut_lineage(S.decode_records(S.classify_responses(batch)).select(
             "response_id", "element_index", F.col("requested_at").alias("received_at"), "record"))
         if recs.isEmpty():
             return
-        nodes = S.record_nodes(recs, ["response_id", "element_index"])
-        tables = N.variant_normalize(recs, N.VariantLayout.from_nodes(nodes), carry=("received_at", "response_id"))
-        for name, rows in tables.items():
+        for name, rows in staging_tables(recs, carry=("received_at", "response_id")).items():
             drop = ("response_id",) if name == "matches" else ("received_at", "response_id")
             incremental_append(spark, rows, f"{folder}/{name}", ["received_at", "response_id"], drop=drop)
-            names.add(name)
 
     run_stream(read_stream(spark, root, "api_responses", max_files), sink, f"{folder}/_checkpoint", "append")
     out = {}

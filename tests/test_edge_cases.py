@@ -120,10 +120,10 @@ def test_record_decoding_and_paths(spark):
     recs = S.decode_records(S.classify_responses(_responses(spark)))
     typed = S.typed_records(recs, ["response_id", "element_index"]).orderBy("element_index").collect()
     assert [(r.match_id, r.match_round, r.substitutions) for r in typed] == [("1", "3", None), ("2", None, None)]
-    nodes = S.record_nodes(recs, ["response_id", "element_index"])
+    structure = S.record_structure(recs)
     from matchlake.plans.responses import leaf_path_summary
 
-    leaves = {r.path: (r.kinds, r.is_list, r.record_count) for r in leaf_path_summary(nodes).collect()}
+    leaves = {r.path: (r.kinds, r.is_list, r.record_count) for r in leaf_path_summary(structure).collect()}
     assert leaves == {
         "match_id": ("string", False, 2), "match_round": ("number", False, 1),
         "venue.city": ("string", False, 1), "substitutions": ("array", True, 1),

@@ -24,7 +24,7 @@ def test_incremental_append_is_first_batch_wins_and_rerun_safe(spark, scratch):
     assert again == 0
     m = f"{scratch}/matches"
     assert loads.incremental_append(spark, tables["matches"], m, ["batch_id"]) == 6
-    assert spark.read.parquet(m).where("match_id = '101'").first().match_hometeam_score == "2"
+    assert storage.read(spark, m).where("match_id = '101'").first().match_hometeam_score == "2"
 
 
 def test_lists_without_elements_give_empty_tables(spark, scratch):
@@ -73,7 +73,19 @@ def test_replace_and_append_tables(spark, scratch):
     assert not storage.exists(spark, p2)
     storage.append_rows(spark, f, p2)
     storage.append_rows(spark, f.select(*reversed(f.columns)), p2)
-    assert spark.read.parquet(p2).count() == 12
+    assert storage.read(spark, p2).count() == 12
+
+
+def test_an_append_that_stops_half_way_shows_nothing(spark, scratch):
+    path, rows = f"{scratch}/table", spark.range(100)
+    storage.replace_table(rows.where("id < 10"), path)
+    storage.append_rows(spark, rows.where("id BETWEEN 10 AND 19"), path)
+    name = storage.write_append(rows.where("id >= 20").withColumn("new", rows["id"]), path)  # stops before the commit
+    assert storage.read(spark, path).count() == 20 and storage.read(spark, path).columns == ["id"]
+    storage.commit_append(spark, path, name)
+    assert {r["id"] for r in storage.read(spark, path).collect()} == set(range(100))
+    storage.replace_table(rows.limit(1), path)
+    assert storage.read(spark, path).count() == 1
 
 
 def test_list_sizes_match_exploded_rows(spark):
@@ -109,7 +121,7 @@ def test_load_modes(spark, scratch):
     assert loads.load(spark, tables, t, "create")["goalscorer"] == 0
     assert loads.load(spark, tables, t, "incremental")["goalscorer"] == 0
     assert loads.load(spark, tables, t, "append")["goalscorer"] == 8
-    assert spark.read.parquet(f"{t}/goalscorer").count() == 16
+    assert storage.read(spark, f"{t}/goalscorer").count() == 16
 
 
 def test_json_files_read_as_records(spark, scratch):
