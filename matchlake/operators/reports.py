@@ -39,6 +39,7 @@ def _team_views(facts: DataFrame, status: str, by: Sequence[str],
         ).when(F.col("outcome") == ("AW" if home else "HW"), F.lit("L"))
         return F.struct(
             F.col(f"{own}_team_id").alias("team_id"),
+            F.col(f"{opp}_team_id").alias("opponent_id"),
             F.lit(home).alias("is_home"),
             F.col(f"{own}_team_score").alias("gf"),
             F.col(f"{opp}_team_score").alias("ga"),
@@ -99,6 +100,45 @@ def _team_names(teams: DataFrame, id_col: str = "team_id") -> DataFrame:
     return teams.select(F.col("id").cast("bigint").alias(id_col), "team_name")
 
 
+def complete_standings(facts: DataFrame, teams: DataFrame, by: Sequence[str] = SEASON) -> DataFrame:
+    """The corrected standings of :func:`league_table` with the ``team_id`` of every row."""
+    totals = _complete_totals(_team_views(facts, FINISHED, by), by, 3, 1)
+    return rank_rows(totals.join(_team_names(teams), "team_id"), by, _standing_order(None), "position")
+
+
+def _same(a: DataFrame, b: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Join condition on equal ``columns``, NULL equal to NULL."""
+    return [a[c].eqNullSafe(b[c]) for c in columns]
+
+
+def head_to_head_table(facts: DataFrame, teams: DataFrame, by: Sequence[str] = SEASON) -> DataFrame:
+    """Corrected standings in which matches between teams level on points come before all others.
+
+    Teams of a group with equal points form a set. Points, goal difference and
+    goals scored in the matches between teams of one set decide first, then the
+    usual order. The comparison is made once for each set. Matches are summed up
+    per pair of teams before the pairs meet the standings.
+    """
+    by = list(by)
+    totals = complete_standings(facts, teams, by).drop("position")
+    points = F.when(F.col("res") == "W", 3).when(F.col("res") == "D", 1).otherwise(0)
+    pairs = _team_views(facts, FINISHED, by).where("team_id != opponent_id").groupBy(*by, "team_id", "opponent_id").agg(
+        F.sum(points).alias("p"), F.coalesce(F.sum("gf"), F.lit(0)).alias("gf"), F.coalesce(F.sum("ga"), F.lit(0)).alias("ga"))
+    own = totals.select(*by, "team_id", "points")
+    other = totals.select(*by, F.col("team_id").alias("opponent_id"), F.col("points").alias("opponent_points"))
+    level = pairs.join(own, _same(pairs, own, [*by, "team_id"])).select(pairs["*"], own["points"])
+    level = level.join(other, _same(level, other, [*by, "opponent_id"])).where("points = opponent_points").select(level["*"])
+    inside = level.groupBy(*by, "team_id").agg(
+        F.sum("p").alias("h2h_points"), F.sum(F.col("gf") - F.col("ga")).alias("h2h_goal_difference"),
+        F.sum("gf").alias("h2h_goals_scored"))
+    decisive = ["h2h_points", "h2h_goal_difference", "h2h_goals_scored"]
+    table = totals.join(inside, _same(totals, inside, [*by, "team_id"]), "left").select(
+        totals["*"], *[F.coalesce(inside[c], F.lit(0)).alias(c) for c in decisive])
+    first, *rest = _standing_order(None)
+    order = [first, *[F.col(c).desc() for c in decisive], *rest]
+    return rank_rows(table, by, order, "position").select(*by, "position", *STANDING_COLUMNS, *decisive)
+
+
 def league_table(facts: DataFrame, teams: DataFrame, win: int = 3, draw: int = 1,
                  status: str = FINISHED, by: Sequence[str] = (), complete: bool = False,
                  collation: str | None = None) -> DataFrame:

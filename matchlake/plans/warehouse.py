@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 from matchlake.operators import models as M
 from matchlake.operators import reports as R
 from matchlake.operators.current import current_records, keep_lists
+from matchlake.operators.integrity import flag_failures, integrity_tests
+from matchlake.operators.players import player_stats
+from matchlake.operators.ratings import team_ratings
 from matchlake.plans.common import current_feed, guard_overwrite, read_feed, run_dir
 
 # Partition columns of the written fact_matches table.
@@ -130,6 +133,31 @@ def league_table_complete_by_season(spark: SparkSession, root: str) -> DataFrame
     return league_table(spark, root, by_season=True, complete=True)
 
 
+def head_to_head_table(spark: SparkSession, root: str) -> DataFrame:
+    """Standings per league and season with matches between level teams deciding first."""
+    w = Warehouse(spark, root, "head_to_head_table", lists=["coach"])
+    return R.head_to_head_table(w["fact_matches"], w["dim_teams"])
+
+
+def team_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Strength of each league's teams after all finished matches."""
+    w = Warehouse(spark, root, "team_elo_ratings", lists=["coach"])
+    return team_ratings(w["fact_matches_one_coach"])
+
+
+def player_season_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Appearances, goals, assists and cards of every player per league and season."""
+    w = Warehouse(spark, root, "player_season_stats")
+    return player_stats(w.current, w["fact_matches_one_coach"], w["dim_players"])
+
+
+def warehouse_integrity_check(spark: SparkSession, root: str) -> DataFrame:
+    """Key and reference tests over the seven warehouse tables; warns of those that fail."""
+    w = Warehouse(spark, root, "warehouse_integrity_check")
+    tables = {name: save_model(spark, name, w[name], w.folder) for name in M.MODELS}
+    return flag_failures(materialize(spark, integrity_tests(tables), f"{w.folder}/integrity_tests"))
+
+
 def league_table_as_of_round(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root, "league_table_as_of_round", lists=["coach"])
     return R.league_table_as_of_round(w["fact_matches"], w["dim_teams"])
