@@ -36,7 +36,7 @@ _LOWER[65:91] += 32
 _BEFORE, _NEXT = multipliers(2, seed=301)
 
 #: Text whose runs are counted together, and the most entries a summary should need.
-_TOGETHER, _ENTRIES = 1 << 23, 1 << 20
+_TOGETHER, _ENTRIES = 1 << 22, 1 << 20
 #: Summaries tell runs apart by so many bits of their hashes, and filters have so many places.
 #: Runs that share a key or a place can only add to those counted exactly; none is lost.
 _KEY_BITS, _BITS = 48, 1 << 26
