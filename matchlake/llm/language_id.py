@@ -80,9 +80,14 @@ def identify_languages(pages: DataFrame, names: list[str], table: np.ndarray) ->
     A NULL page or url gives no evidence and leaves the decision to the rest; ties
     go to the language first in the alphabet. ``text_language`` is NULL without
     text, ``declared`` without a declaration. Repeated rows get equal results.
+    An empty table gives no rows. If ``names`` is empty, as after training on no
+    documents, all columns but ``page_id`` are NULL.
     """
     host, _ = address_parts(F.col("url"))
     kind = pages.select("page_id").schema["page_id"].dataType.simpleString()
+    if not names:
+        nothing = {"language": "string", "probability": "double", "text_language": "string", "declared": "string"}
+        return pages.select("page_id", *[F.lit(None).cast(type_).alias(name) for name, type_ in nothing.items()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

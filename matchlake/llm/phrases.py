@@ -35,8 +35,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BEFORE, _NEXT = multipliers(2, seed=301)
 
-#: Text whose runs are counted together, and the most entries a summary should need.
-_TOGETHER, _ENTRIES = 1 << 22, 1 << 20
+#: Text that is read together, runs that are counted together, and the most entries a summary should need.
+_TOGETHER, _RUNS, _ENTRIES = 1 << 22, 1 << 22, 1 << 20
 #: Summaries tell runs apart by so many bits of their hashes, and filters have so many places.
 #: Runs that share a key or a place can only add to those counted exactly; none is lost.
 _KEY_BITS, _BITS = 48, 1 << 26
@@ -120,10 +120,13 @@ def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Runs, list[str]
 
 
 class Summary:
-    """Misra-Gries counts: each is too low by at most ``lost``, and what is missing occurred ``lost`` times at most."""
+    """Misra-Gries counts: each is too low by at most ``lost``, and what is missing occurred ``lost`` times at most.
 
-    def __init__(self, capacity: int | None):
-        self.capacity, self.lost = capacity, 0
+    ``lost`` stays below ``least``: should the capacity be too small for that, the summary grows.
+    """
+
+    def __init__(self, capacity: int | None, least: int):
+        self.capacity, self.least, self.lost = capacity, least, 0
         self.keys, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
     def merge(self, keys: np.ndarray, counts: np.ndarray) -> None:
@@ -133,53 +136,63 @@ class Summary:
         self.keys, self.counts = keys[order][first], np.add.reduceat(counts[order], first)
         over = len(self.keys) - self.capacity if self.capacity else 0
         if over > 0:
-            lowered = np.partition(self.counts, over - 1)[over - 1]
-            self.lost += int(lowered)
+            lowered = int(np.partition(self.counts, over - 1)[over - 1])
+            if self.lost + lowered >= self.least:
+                return
+            self.lost += lowered
             kept = self.counts > lowered
             self.keys, self.counts = self.keys[kept], self.counts[kept] - lowered
 
-    def frequent(self, least: int) -> tuple[np.ndarray, np.ndarray]:
+    def frequent(self) -> tuple[np.ndarray, np.ndarray]:
         """Keys that may have occurred ``least`` times, and their counts."""
-        kept = self.counts + self.lost >= least
+        kept = self.counts + self.lost >= self.least
         return self.keys[kept], self.counts[kept]
 
 
-def _summarise(docs: DataFrame, lengths: range, filters: dict[int, np.ndarray], parts: int, least: int,
-               exact: bool = False) -> DataFrame:
+def _summarise(docs: DataFrame, lengths: range, filters: dict[int, np.ndarray], parts: int, capacity: int | None,
+               least: int) -> DataFrame:
     """``key`` and ``n`` of all runs of these lengths that occur ``least`` times or more, and of few others.
 
-    With ``exact``, summaries are never full, and keys are whole hashes.
+    Without a ``capacity``, counts are exact and keys are whole hashes.
     """
-    spark = docs.sparkSession
-    shared, bits = spark.sparkContext.broadcast(filters), 64 if exact else _KEY_BITS
+    shared, bits = docs.sparkSession.sparkContext.broadcast(filters), _KEY_BITS if capacity else 64
     shift = np.uint64(bits + 1 - parts.bit_length())
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
         """Counted hashes, one row for each range of them."""
+        keys, counts = np.unique(np.concatenate(found) >> np.uint64(64 - bits), return_counts=True)
+        bounds = np.searchsorted(keys >> shift, np.arange(parts + 1, dtype=np.uint64))
+        rows = [(part, pack_sorted(keys[a:b]), counts[a:b].astype(np.uint32).tobytes())
+                for part, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([row[i] for row in rows], t) for i, t in enumerate((pa.int64(), pa.binary(), pa.binary()))],
+            ["part", "keys", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for runs, _, _ in runs_of(batches):
-            found = [keys for length, _, keys in runs.possible(lengths[-1], shared.value) if length in lengths]
-            keys, counts = np.unique(np.concatenate(found) >> np.uint64(64 - bits), return_counts=True)
-            bounds = np.searchsorted(keys >> shift, np.arange(parts + 1, dtype=np.uint64))
-            rows = [(part, int(counts[a:b].sum()), pack_sorted(keys[a:b]), counts[a:b].astype(np.uint32).tobytes())
-                    for part, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["part", "mass", "keys", "counts"])
+            for length, _, keys in runs.possible(lengths[-1], shared.value):
+                if length in lengths:
+                    found.append(keys)
+                    size += len(keys)
+            if size >= _RUNS:
+                yield counted(found)
+                found, size = [], 0
+        if found:
+            yield counted(found)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summaries: dict[int, Summary] = {}
         for batch in batches:
-            for part, total, keys, counts in zip(*[batch.column(c).to_pylist() for c in ("part", "total", "keys", "counts")]):
-                summary = summaries.setdefault(part, Summary(None if exact else total // least + 1))
+            for part, keys, counts in zip(*[column.to_pylist() for column in batch.columns]):
+                summary = summaries.setdefault(part, Summary(capacity, least))
                 summary.merge(unpack_sorted(keys), np.frombuffer(counts, np.uint32).astype(np.int64))
         for summary in summaries.values():
-            keys, counts = summary.frequent(least)
+            keys, counts = summary.frequent()
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
-    path = f"{run_dir(spark, 'phrases')}/counts"
-    docs.select("lang", "text").mapInArrow(count, "part long, mass long, keys binary, counts binary").write.parquet(path)
-    counted = spark.read.parquet(path)
-    total = counted.groupBy("part").agg(F.sum("mass").alias("total"))
-    return counted.join(total, "part").repartition(parts, "part").mapInArrow(merge, "key long, n long")
+    return docs.select("lang", "text").mapInArrow(count, "part long, keys binary, counts binary").repartition(
+        parts, "part").mapInArrow(merge, "key long, n long")
 
 
 def _filter(keys: DataFrame) -> np.ndarray:
@@ -226,15 +239,16 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "phrases")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # A word and what parts it from the next take two bytes at least.
-    parts = 1 << max(6, (size // 2 * max(1, longest - 2) // least // _ENTRIES).bit_length())
+    # A word and what parts it from the next take two bytes at least, which bounds the occurrences to count.
+    entries = size // 2 * max(1, longest - 2) // least + 1
+    parts = 1 << max(6, (entries // _ENTRIES).bit_length())
     filters: dict[int, np.ndarray] = {}
     for lengths in (range(1, 2), range(2, 3), range(3, longest + 1)):
         if lengths and lengths[0] <= longest:
-            found = _filter(_summarise(docs, lengths, filters, parts, least))
+            found = _filter(_summarise(docs, lengths, filters, parts, 2 * entries // parts + 1, least))
             filters = filters | {length: found for length in lengths}
 
-    _summarise(docs, range(longest + 1), filters, parts, least, exact=True).write.parquet(f"{folder}/counts")
+    _summarise(docs, range(longest + 1), filters, parts, None, least).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     # Most runs get their text from a few occurrences; the others are looked up once more, in all of them.
     _name(docs, counts, longest, filters, _NAMING).write.parquet(f"{folder}/names")

@@ -140,13 +140,13 @@ def test_summaries_keep_every_frequent_key():
     r = np.random.default_rng(8)
     keys = np.minimum(r.zipf(1.3, 60_000), 1 << 40).astype(np.uint64)
     least = 100
-    summary = phrases.Summary(len(keys) // least + 1)
+    summary = phrases.Summary(len(keys) // least + 1, least)
     for part in np.array_split(keys, 37):
         summary.merge(*np.unique(part, return_counts=True))
         assert len(summary.keys) <= summary.capacity
     true = dict(zip(*np.unique(keys, return_counts=True)))
     assert 0 < summary.lost < least
-    assert {k for k, n in true.items() if n >= least} <= set(summary.frequent(least)[0].tolist())
+    assert {k for k, n in true.items() if n >= least} <= set(summary.frequent()[0].tolist())
     assert all(n <= true[k] <= n + summary.lost for k, n in zip(summary.keys, summary.counts))
 
 

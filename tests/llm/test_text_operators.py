@@ -217,6 +217,15 @@ def test_language_evidence_outside_the_text(spark):
     assert got[50].language == "en" and got[51].text_language is None and got[53].declared == "de"
 
 
+def test_languages_without_training_texts_or_pages(spark):
+    pages = spark.createDataFrame([(1, "http://a.de/", "<p>und</p>"), (1, None, None)], "page_id long, url string, html string")
+    names, table = language_id.train([], [])
+    assert [tuple(r) for r in language_id.identify_languages(pages, names, table).collect()] == [(1, None, None, None, None)] * 2
+    assert language_id.identify_languages(pages.limit(0), names, table).count() == 0
+    names, table = language_id.train(["und"], ["de"])
+    assert language_id.identify_languages(pages.limit(0), names, table).count() == 0
+
+
 def test_vector_classes_equal_brute_force(spark):
     r = np.random.default_rng(5)
     base = r.standard_normal((30, 16))
