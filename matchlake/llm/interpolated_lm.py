@@ -7,11 +7,11 @@ much a pair is worth depends on how often its first word was seen, so each bucke
 of frequencies has its own weight. Weights are learned by expectation-maximisation
 over all counted tokens, each taken out of the counts it is judged by.
 
-All words and all pairs are counted and stay distributed. For a pair never seen the
-probability is a product of a term of each word, and every word of a text is once the
-first and once the second of a pair. So a text's score is a sum over its words and
-a gain for each pair that was seen. The most frequent words and pairs are sent to
-every task, which saves shuffling them; the others are joined.
+Every word and every pair is counted. Texts are read in blocks of some megabytes.
+A block asks for each of its different words and pairs once: their sorted hashes
+are cut into ranges, and each range of the hash space adds up what all blocks
+counted there and answers every block in the order it asked. So neither hashes nor
+texts are shuffled with the counts, and a frequent word is one question per block.
 """
 
 from __future__ import annotations
@@ -21,29 +21,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.labelled import fold
-from matchlake.llm.text_arrays import Texts, mix, multipliers, text_chunks, words_of
+from matchlake.llm.text_arrays import multipliers, text_chunks, words_of
 from matchlake.plans.common import run_dir
 from matchlake.sources.tables import read_table
 
 FOLDS, HELD_OUT = 7, 2
-#: At most so many words and pairs are sent to every task. Results don't depend on it.
-SENT_WORDS, SENT_PAIRS = 1 << 18, 1 << 19
+#: Bytes of text in a block, and bytes of text for each range of hashes. Results don't depend on them.
+BLOCK_BYTES, RANGE_BYTES = 1 << 23, 1 << 24
 
 _END = np.uint64(0)
 _FIRST, _SECOND = multipliers(2, seed=201)
 _BUCKETS, _ROUNDS = 64, 200
-#: Tokens whose pairs are counted together before they are sent on.
-_TOGETHER = 1 << 20
-
-
-def tokens_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased words of all texts with an end after each, as hashes, and the texts' bounds among them."""
-    words = words_of(texts, lower=True)
-    return np.insert(words.key, words.bounds[1:], _END), words.bounds + np.arange(len(words.bounds))
+_WORDS, _PAIRS = 0, 1
 
 
 def _bucket(n: np.ndarray) -> np.ndarray:
@@ -51,32 +45,45 @@ def _bucket(n: np.ndarray) -> np.ndarray:
     return np.frexp(np.asarray(n, np.float64) + 1)[1] - 1
 
 
-def _bucket_column(n: Column) -> Column:
-    return F.length(F.bin(n + 1)) - 1
+def _packed(values: np.ndarray) -> bytes:
+    """Integers, compressed byte place by byte place, so that leading zeros take no room."""
+    places = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8).T
+    return zstandard.compress(places.tobytes(), 1)
 
 
-def pairs_of(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The word before each token; a text begins after an end."""
-    before = np.empty_like(keys)
-    before[1:] = keys[:-1]
-    before[bounds[:-1]] = _END
-    return before
+def _unpacked(data: bytes) -> np.ndarray:
+    places = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(places.T).view("<u8").ravel()
 
 
 @dataclass
-class Lookup:
-    """Sorted hashes and a value for each."""
+class Tokens:
+    """Lower-cased words of some texts as hashes, an end after each text, and the hash of each with the one before.
+
+    ``size`` counts the tokens of each text, and ``first`` says where it begins.
+    """
+
+    key: np.ndarray
+    pair: np.ndarray
+    size: np.ndarray
+    first: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.Array) -> Tokens:
+        keys, sizes = [], []
+        for texts in text_chunks(column):
+            words = words_of(texts, lower=True)
+            keys.append(np.insert(words.key, words.bounds[1:], _END))
+            sizes.append(np.diff(words.bounds) + 1)
+        key, size = np.concatenate(keys), np.concatenate(sizes)
+        before = np.roll(key, 1)  # The end of the last text comes before the first.
+        return cls(key, before * _FIRST + key * _SECOND, size, np.cumsum(size) - size)
 
-    keys: np.ndarray
-    values: np.ndarray
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each of ``keys`` is here, and its value or 0."""
-        if not len(self.keys):
-            return np.zeros(len(keys), bool), np.zeros(len(keys))
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        found = self.keys[at] == keys
-        return found, np.where(found, self.values[at], 0)
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts in text_chunks(batch.column("text"), BLOCK_BYTES):
+            yield batch.slice(texts.first, len(texts))
 
 
 @dataclass
@@ -88,85 +95,67 @@ class Model:
     single: float
     pair: np.ndarray
 
-    def word(self, n: Column) -> Column:
+    def word(self, n: np.ndarray) -> np.ndarray:
         """Probability of a word seen ``n`` times, whatever is before it."""
         return n * (self.single / max(1, self.tokens)) + (1 - self.single) / (self.distinct + 1)
 
-    def word_score(self, n: Column) -> Column:
-        """A word's part in the score of a text, pairs aside."""
-        rest = F.array(*[F.lit(float(x)) for x in np.log10(1 - self.pair)])
-        return F.log10(self.word(n)) + rest[_bucket_column(n)]
-
-    def gain(self) -> Column:
-        """What a seen pair adds to the score."""
-        odds = F.array(*[F.lit(float(x)) for x in self.pair / (1 - self.pair)])
-        return F.log10(1 + odds[_bucket_column(F.col("before_n"))] * F.col("n") / F.col("before_n") / self.word(F.col("key_n")))
+    def chance(self, n: np.ndarray, before_n: np.ndarray, key_n: np.ndarray) -> np.ndarray:
+        """Probability of a word after another, by the counts of the pair and of both."""
+        weight = self.pair[_bucket(before_n)]
+        return weight * n / np.maximum(1, before_n) + (1 - weight) * self.word(key_n)
 
 
 @dataclass
-class Counts:
-    """``key`` and ``n`` of all words; ``before``, ``key``, ``n``, ``before_n`` and ``key_n`` of all pairs.
+class Corpus:
+    """Blocks of texts (``block``, ``rows``), the counts each asked for, and a model that knows no pairs yet.
 
-    Words seen ``sent_words`` times or more, and pairs seen ``sent_pairs`` times or more, are sent to every task.
+    ``doc_id`` is the type of the texts' ids.
     """
 
-    words: DataFrame
-    pairs: DataFrame
-    sent_words: int
-    sent_pairs: int
-
-
-def count_words(docs: DataFrame) -> DataFrame:
-    """``key`` and ``n`` of every token in the texts of ``docs``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = [tokens_of(t)[0] for t in text_chunks(batch.column("text"))]
-            if keys:
-                key, n = np.unique(np.concatenate(keys), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
-
-    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    blocks: DataFrame
+    answers: DataFrame
+    model: Model
+    doc_id: str
 
 
-def count_pairs(docs: DataFrame) -> DataFrame:
-    """``before``, ``key`` and ``n`` of every pair of neighbouring tokens in the texts of ``docs``."""
-    def counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        before, key = (np.concatenate(x) for x in zip(*parts))
-        _, first, n = np.unique(before * _FIRST + key * _SECOND, return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(before[first].view(np.int64)), pa.array(key[first].view(np.int64)), pa.array(n)], ["before", "key", "n"])
+def _ask(ranges: int):
+    """Each block's different words and pairs, and how often its training texts have them."""
+    starts = np.array([(i << 64) // ranges for i in range(ranges)], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
-        for batch in batches:
-            for texts in text_chunks(batch.column("text")):
-                keys, bounds = tokens_of(texts)
-                parts.append((pairs_of(keys, bounds), keys))
-                size += len(keys)
-                if size >= _TOGETHER:
-                    yield counted(parts)
-                    parts, size = [], 0
-        if parts:
-            yield counted(parts)
-
-    return docs.select("text").mapInArrow(run, "before long, key long, n long").groupBy("before", "key").agg(
-        F.sum("n").alias("n"))
-
-
-def _with_word_counts(pairs: DataFrame, words: DataFrame, sent: int, word: str) -> DataFrame:
-    """``pairs`` with the count of one of their words; only pairs of rarer words are shuffled for it."""
-    named = words.select(F.col("key").alias(word), F.col("n").alias(f"{word}_n"))
-    frequent = F.broadcast(named.where(F.col(f"{word}_n") >= sent))
-    return pairs.join(frequent, word).unionByName(
-        pairs.join(frequent, word, "left_anti").join(named.where(F.col(f"{word}_n") < sent), word))
-
-
-def _frequent_from(counts: DataFrame, most: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """The count from which on at most ``most`` rows are, and how many rows (second) have each count (first)."""
-    rows = counts.groupBy("n").agg(F.count(F.lit(1)).alias("rows")).toPandas().sort_values("n", ascending=False)
-    n, many = rows["n"].to_numpy(np.int64), rows["rows"].to_numpy(np.int64)
-    fit = int(np.searchsorted(np.cumsum(many), most, "right"))
-    return (int(n[fit - 1]) if fit else (int(n[0]) + 1 if len(n) else 1)), n, many
+        for block in _blocks(batches):
+            tokens, name = Tokens.of(block.column("text")), block.column("row")[0].as_py()
+            training = np.repeat(np.array(block.column("training"), bool), tokens.size)
+            rows = []
+            for kind, hashes in ((_WORDS, tokens.key), (_PAIRS, tokens.pair)):
+                asked, at = np.unique(hashes, return_inverse=True)
+                n = np.bincount(at, training, len(asked)).astype(np.uint64)
+                part = np.searchsorted(starts, asked, "right") - 1
+                cuts = np.flatnonzero(np.diff(part, prepend=-1, append=ranges))
+                rows += [(name, kind, int(part[a]), _packed(np.diff(asked[a:b], prepend=np.uint64(0))), _packed(n[a:b]))
+                         for a, b in zip(cuts[:-1], cuts[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["block", "kind", "part", "steps", "n"])
+
+    return run
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """All blocks' counts of one range added up, for each block in the order it asked.
+
+    The first row also says how many words (``many``) have each count (``seen``).
+    """
+    keys = [np.cumsum(_unpacked(x), dtype=np.uint64) for x in asked["steps"].to_pylist()]
+    n = np.concatenate([_unpacked(x) for x in asked["n"].to_pylist()])
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(at, n, len(distinct)).astype(np.int64)
+    ends = np.cumsum([len(x) for x in keys])
+    words = total[total > 0] if asked["kind"][0].as_py() == _WORDS else total[:0]
+    seen, many = (x.tolist() for x in np.unique(words, return_counts=True))
+    rest = [None] * (len(keys) - 1)
+    return pa.table({
+        "block": asked["block"], "kind": asked["kind"], "part": asked["part"],
+        "total": pa.array([_packed(total[x]) for x in np.split(at, ends[:-1])], pa.binary()),
+        "seen": pa.array([seen, *rest], pa.list_(pa.int64())), "many": pa.array([many, *rest], pa.list_(pa.int64()))})
 
 
 def learn_weights(ratio: np.ndarray, tokens: np.ndarray, bucket: np.ndarray, buckets: int) -> np.ndarray:
@@ -183,114 +172,121 @@ def learn_weights(ratio: np.ndarray, tokens: np.ndarray, bucket: np.ndarray, buc
     return weights
 
 
-def train(docs: DataFrame) -> tuple[Model, Counts]:
-    """The model of all texts of ``docs``, and the counts of all their words and pairs."""
+def count_corpus(docs: DataFrame, training: Column) -> Corpus:
+    """Counts of all words and pairs of ``docs`` in the texts for which ``training`` is true.
+
+    ``docs`` is read several times and must give the same rows in the same
+    order each time, as a written table does.
+    """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "word-counts")
-    count_words(docs).write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
-    sent_words, n, many = _frequent_from(words, SENT_WORDS)
+    rows = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"),
+                       F.monotonically_increasing_id().alias("row"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    rows.mapInArrow(_ask(size // RANGE_BYTES + 1), "block long, kind long, part long, steps binary, n binary").groupBy(
+        "kind", "part").applyInArrow(
+        _answer, "block long, kind long, part long, total binary, seen array<long>, many array<long>").write.parquet(folder)
+    answers = spark.read.parquet(folder)
+
+    counts = answers.select(F.explode(F.arrays_zip("seen", "many")).alias("x")).groupBy("x.seen").agg(
+        F.sum("x.many").alias("many")).toPandas()
+    n, many = counts["seen"].to_numpy(np.int64), counts["many"].to_numpy(np.int64)
     tokens, distinct = int((n * many).sum()), int(many.sum())
     single = learn_weights((n - 1) / max(1, tokens - 1) * (distinct + 1), n * many, np.zeros(len(n), int), 1)[0]
-    model = Model(tokens, distinct, float(single), np.zeros(_BUCKETS))
-
-    count_pairs(docs).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    for word in ("before", "key"):
-        pairs = _with_word_counts(pairs, words, sent_words, word)
-    pairs.write.parquet(f"{folder}/counted-pairs")
-    pairs = spark.read.parquet(f"{folder}/counted-pairs")
-
-    # Pairs whose estimates differ by under a tenth are summed up together.
-    ratio = (F.col("n") - 1) / F.greatest(F.lit(1), F.col("before_n") - 1) / model.word(F.col("key_n") - 1)
-    alike = pairs.select("n", ratio.alias("ratio"), _bucket_column(F.col("before_n")).alias("bucket")).groupBy(
-        "bucket", F.floor(F.log(F.col("ratio") + 1e-9) * 10).alias("step")).agg(
-        F.sum("n").alias("tokens"), (F.sum(F.col("n") * F.col("ratio")) / F.sum("n")).alias("ratio")).toPandas()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(block)
+            yield pa.RecordBatch.from_arrays(
+                [block.column("row")[:1], pa.array([sink.getvalue().to_pybytes()])], ["block", "rows"])
+
+    return Corpus(rows.mapInArrow(pack, "block long, rows binary"), answers.select("block", "kind", "part", "total"),
+                  Model(tokens, distinct, float(single), np.zeros(_BUCKETS)), rows.schema["doc_id"].dataType.simpleString())
+
+
+@dataclass
+class Counted:
+    """A block's rows and tokens; of its different pairs, the counts of the pair and of both words.
+
+    ``at`` says which pair each token ends.
+    """
+
+    rows: pa.Table
+    tokens: Tokens
+    at: np.ndarray
+    n: np.ndarray
+    before_n: np.ndarray
+    key_n: np.ndarray
+
+    @classmethod
+    def of(cls, block: pa.Table, answers: pa.Table) -> Counted:
+        rows = pa.ipc.open_stream(block["rows"][0].as_buffer()).read_all()
+        tokens = Tokens.of(rows["text"])
+        parts = sorted(zip(*(answers[c].to_pylist() for c in ("kind", "part", "total"))))
+        words, pairs = (np.concatenate([_unpacked(x) for k, _, x in parts if k == kind]).astype(np.int64)
+                        for kind in (_WORDS, _PAIRS))
+        word_n = words[np.unique(tokens.key, return_inverse=True)[1]]
+        _, first, at = np.unique(tokens.pair, return_index=True, return_inverse=True)
+        return cls(rows, tokens, at, pairs, word_n[first - 1], word_n[first])
+
+
+def _with_counts(corpus: Corpus, run, schema: str) -> DataFrame:
+    return corpus.blocks.groupBy("block").cogroup(corpus.answers.groupBy("block")).applyInArrow(
+        lambda block, answers: run(Counted.of(block, answers)), schema)
+
+
+def train(corpus: Corpus) -> Model:
+    """The model of all training texts of ``corpus``."""
+    model = corpus.model
+
+    def judge(block: Counted) -> pa.Table:
+        """Tokens of training texts by bucket and by how much likelier the pair makes them than the word alone."""
+        training = np.repeat(np.array(block.rows["training"], bool), block.tokens.size)
+        times = np.bincount(block.at, training, len(block.n))
+        own = times > 0
+        times, n, before_n, key_n = (x[own] for x in (times, block.n, block.before_n, block.key_n))
+        ratio = (n - 1) / np.maximum(1, before_n - 1) / model.word(key_n - 1)
+        # Pairs whose estimates differ by under a tenth are summed up together.
+        step = np.floor(np.log(ratio + 1e-9) * 10).astype(np.int64)
+        group, at = np.unique(_bucket(before_n) + _BUCKETS * step, return_inverse=True)
+        tokens, ratios = (np.bincount(at, x, len(group)).astype(float) for x in (times, times * ratio))
+        return pa.table({"bucket": group % _BUCKETS, "step": group // _BUCKETS, "tokens": tokens, "ratio": ratios})
+
+    alike = _with_counts(corpus, judge, "bucket long, step long, tokens double, ratio double").groupBy("bucket", "step").agg(
+        F.sum("tokens").alias("tokens"), (F.sum("ratio") / F.sum("tokens")).alias("ratio")).toPandas()
     learned = learn_weights(alike["ratio"].to_numpy(float), alike["tokens"].to_numpy(float),
                             alike["bucket"].to_numpy(int), _BUCKETS)
-    model.pair = np.where(np.isin(np.arange(_BUCKETS), alike["bucket"]), learned, 0.0)
-    return model, Counts(words, pairs, sent_words, _frequent_from(pairs, SENT_PAIRS)[0])
+    weights = np.where(np.isin(np.arange(_BUCKETS), alike["bucket"]), learned, 0.0)
+    return Model(model.tokens, model.distinct, model.single, weights)
 
 
-def score_texts(docs: DataFrame, model: Model, counts: Counts) -> DataFrame:
-    """Scores of every row of ``docs`` under ``model``, as base-10 logarithms of the text's probability.
+def score_texts(corpus: Corpus, model: Model) -> DataFrame:
+    """Scores of every row of ``corpus`` under ``model``, as base-10 logarithms of the text's probability.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (those
     counted in training), ``base_score`` (single words, one added to each count)
-    and ``score`` (the model). NULL and empty texts consist of an end. Other
-    columns are ignored; rows that repeat an id are scored each on their own.
+    and ``score`` (the model). NULL and empty texts consist of an end. Rows that
+    repeat an id are scored each on their own; no rows give no rows.
     """
-    spark = docs.sparkSession
-    unseen = -float(np.log10(model.tokens + model.distinct + 1))
-    kind = docs.select("doc_id").schema["doc_id"].dataType.simpleString()
-    numbered = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
-    n = F.coalesce("n", F.lit(0))
-    base, score = F.log10(n + 1) + unseen, model.word_score(n)
-
-    top = counts.words.where(F.col("n") >= counts.sent_words).select("key", base.alias("base"), score.alias("score")).toArrow()
-    key = top.column("key").to_numpy().view(np.uint64)
-    order = np.argsort(key)
-    bases, scores = (Lookup(key[order], top.column(c).to_numpy()[order]) for c in ("base", "score"))
-    top = counts.pairs.where(F.col("n") >= counts.sent_pairs).select("before", "key", model.gain().alias("gain")).toArrow()
-    key = top.column("before").to_numpy().view(np.uint64) * _FIRST + top.column("key").to_numpy().view(np.uint64) * _SECOND
-    order = np.argsort(key)
-    shared = spark.sparkContext.broadcast((bases, scores, Lookup(key[order], top.column("gain").to_numpy()[order])))
-
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's sums over its frequent words and pairs."""
-        bases, scores, gains = shared.value
-        for batch in batches:
-            for texts in text_chunks(batch.column("text")):
-                keys, bounds = tokens_of(texts)
-                known, base = bases.find(keys)
-                score = scores.find(keys)[1] + gains.find(pairs_of(keys, bounds) * _FIRST + keys * _SECOND)[1]
-                sums = [np.add.reduceat(x, bounds[:-1]) for x in (known.astype(np.int64), base, score)]
-                rows = slice(texts.first, texts.first + len(texts))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row")[rows], batch.column("doc_id")[rows], pa.array(np.diff(bounds)), *map(pa.array, sums)],
-                    ["row", "doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-    def others(pairs: bool) -> DataFrame:
-        """Every other word or pair of each text, and how often it is there."""
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bases, _, gains = shared.value
-            for batch in batches:
-                row = np.array(batch.column("row"))
-                for texts in text_chunks(batch.column("text")):
-                    keys, bounds = tokens_of(texts)
-                    before = pairs_of(keys, bounds) if pairs else np.zeros_like(keys)
-                    both = before * _FIRST + keys * _SECOND
-                    rare = np.flatnonzero(~(gains.find(both) if pairs else bases.find(keys))[0])
-                    text = np.searchsorted(bounds, rare, "right") - 1
-                    _, first, times = np.unique(mix(both[rare]) + text.astype(np.uint64) * _FIRST,
-                                                return_index=True, return_counts=True)
-                    rare, text = rare[first], text[first]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(row[texts.first + text]), pa.array(before[rare].view(np.int64)),
-                         pa.array(keys[rare].view(np.int64)), pa.array(times)], ["row", "before", "key", "times"])
-
-        return numbered.mapInArrow(run, "row long, before long, key long, times long")
-
-    local = numbered.mapInArrow(
-        frequent, f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
-    times = F.col("times")
-    rare = others(False).drop("before").join(counts.words.where(F.col("n") < counts.sent_words), "key", "left").select(
-        "row", F.when(F.col("n").isNotNull(), times).otherwise(0).alias("known"), (base * times).alias("base"),
-        (score * times).alias("more"))
-    seen = counts.pairs.where(F.col("n") < counts.sent_pairs).select("before", "key", model.gain().alias("gain"))
-    paired = others(True).join(seen, ["before", "key"]).select(
-        "row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), (F.col("gain") * times).alias("more"))
-    more = rare.unionByName(paired).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("known", "base", "more")])
-    zero = F.lit(0)
-    return local.join(more, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("known", zero)).alias("n_known"),
-        (F.col("base_score") + F.coalesce("base", zero)).alias("base_score"),
-        (F.col("score") + F.coalesce("more", zero)).alias("score"))
+    unseen = float(np.log10(model.tokens + model.distinct + 1))
+
+    def score(block: Counted) -> pa.Table:
+        parts = ((block.key_n > 0).astype(np.int64), np.log10(block.key_n + 1) - unseen,
+                 np.log10(model.chance(block.n, block.before_n, block.key_n)))
+        known, base, full = (np.add.reduceat(x[block.at], block.tokens.first) for x in parts)
+        return pa.table({"doc_id": block.rows["doc_id"], "n_tokens": block.tokens.size, "n_known": known,
+                         "base_score": base, "score": full})
+
+    return _with_counts(
+        corpus, score, f"doc_id {corpus.doc_id}, n_tokens long, n_known long, base_score double, score double")
 
 
 def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scores of every row of ``documents``; one fold in seven is held out of the counts."""
-    docs, held_out = read_table(spark, sf_dir, "documents"), fold("doc_id", FOLDS) == HELD_OUT
-    model, counts = train(docs.where(~held_out))
-    return score_texts(docs, model, counts).select(
+    held_out = fold("doc_id", FOLDS) == HELD_OUT
+    corpus = count_corpus(read_table(spark, sf_dir, "documents"), ~held_out)
+    model = train(corpus)
+    return score_texts(corpus, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -244,28 +244,33 @@ def test_vector_classes_equal_brute_force(spark):
 def test_interpolated_scores(spark, none):
     rows = [(i, prose(i, 40), "a") for i in range(300)] + ODD
     docs = documents(spark, rows)
-    model, counts = interpolated_lm.train(docs)
-    got = interpolated_lm.score_texts(docs, model, counts).toPandas()
+    corpus = interpolated_lm.count_corpus(docs, F.lit(True))
+    got = interpolated_lm.score_texts(corpus, interpolated_lm.train(corpus)).toPandas()
     every = [w for _, t, _ in rows for w in [*WORD.findall((t or "").lower()), None]]
     n = {w: every.count(w) for w in set(every)}
     want = sum(math.log10((n[w] + 1) / (len(every) + len(n) + 1)) for w in [*WORD.findall(prose(0, 40)), None])
     assert len(got) == len(rows) and (got["n_known"] == got["n_tokens"]).all()
     assert got.loc[got["doc_id"] == 0, "base_score"].item() == pytest.approx(want)
     assert np.isfinite(got["score"]).all()
-    model, counts = interpolated_lm.train(none)
-    unseen = interpolated_lm.score_texts(docs, model, counts)
+    corpus = interpolated_lm.count_corpus(docs, F.lit(None).cast("boolean"))
+    unseen = interpolated_lm.score_texts(corpus, interpolated_lm.train(corpus))
     assert unseen.where("n_known = 0 AND score <= 0").count() == len(rows)
+    corpus = interpolated_lm.count_corpus(none, F.lit(True))
+    assert interpolated_lm.score_texts(corpus, interpolated_lm.train(corpus)).count() == 0
 
 
-@pytest.mark.parametrize("sent", [4, 1 << 18])
-def test_every_pair_counts_and_probabilities_add_up(spark, monkeypatch, sent):
-    monkeypatch.setattr(interpolated_lm, "SENT_WORDS", sent)
-    monkeypatch.setattr(interpolated_lm, "SENT_PAIRS", sent)
+@pytest.mark.parametrize("size", [200, 1 << 23])
+def test_every_pair_counts_and_probabilities_add_up(spark, monkeypatch, size):
+    monkeypatch.setattr(interpolated_lm, "BLOCK_BYTES", size)
+    monkeypatch.setattr(interpolated_lm, "RANGE_BYTES", 4 * size)
     texts = [prose(i, 30) for i in range(60)]
-    model, counts = interpolated_lm.train(documents(spark, [(i, t, "a") for i, t in enumerate(texts)]))
+    new = [*texts[:5], "river never seen stone river never", ""]
+    rows = [(i, t, "a") for i, t in enumerate(texts)] + [(100 + i, t, "b") for i, t in enumerate(new)]
+    corpus = interpolated_lm.count_corpus(documents(spark, rows), F.col("source") == "a")
+    model = interpolated_lm.train(corpus)
     runs = [[None, *t.split(), None] for t in texts]
     words, pairs = Counter(w for r in runs for w in r[1:]), Counter(p for r in runs for p in itertools.pairwise(r))
-    assert counts.pairs.count() == len(pairs) and 0 < model.single < 1
+    assert (model.tokens, model.distinct) == (words.total(), len(words)) and 0 < model.single < 1
 
     def chance(before, word):
         weight = model.pair[(words[before] + 1).bit_length() - 1]
@@ -274,8 +279,7 @@ def test_every_pair_counts_and_probabilities_add_up(spark, monkeypatch, sent):
 
     for before in words:
         assert sum(chance(before, w) for w in [*words, "never seen"]) == pytest.approx(1)
-    new = [*texts[:5], "river never seen stone river never", ""]
-    got = interpolated_lm.score_texts(documents(spark, [(i, t, "a") for i, t in enumerate(new)]), model, counts).collect()
+    got = interpolated_lm.score_texts(corpus, model).where("doc_id >= 100").collect()
     want = [sum(math.log10(chance(*p)) for p in itertools.pairwise([None, *t.split(), None])) for t in new]
     assert [r.score for r in sorted(got, key=lambda r: r.doc_id)] == pytest.approx(want)
 
