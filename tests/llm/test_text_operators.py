@@ -183,6 +183,19 @@ def test_small_sources_reach_their_targets_beside_a_large_one(spark):
     assert source_mix.repeat_documents(documents(spark, rows)).where("doc_id >= 1000").count() == 24
 
 
+def test_source_mix_follows_its_schedule(spark, monkeypatch):
+    rows = [(i, prose(i, 30), "ab"[i % 2]) for i in range(200)]
+    docs = documents(spark, rows)
+    whole = source_mix.mix_sources(docs, slots=256).toPandas()
+    mixed = [r.source for r in source_mix.repeat_documents(docs, slots=256).collect()]
+    # Source a has three times the weight of b until it is used up twice; any stretch holds both.
+    assert all({"a", "b"} == set(mixed[i: i + 20]) for i in range(0, len(mixed) - 20, 20))
+    schedule = source_mix.schedule
+    monkeypatch.setattr(source_mix, "schedule", lambda *args: schedule(*args).where("turn % 2 = 0"))
+    half = source_mix.mix_sources(docs, slots=256).toPandas()
+    assert half["taken"].sum() == pytest.approx(whole["taken"].sum() / 2, rel=0.03)
+
+
 def test_compression_classifier_on_held_out_texts(odd, none):
     texts = [prose(i, 60) if i % 3 else "*** ".join(prose(i, 60).upper().split()) for i in range(400)]
     labels = np.array([float(bool(i % 3)) for i in range(400)])
