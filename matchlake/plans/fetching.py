@@ -22,7 +22,7 @@ from matchlake.plans.loads import feed_candidates, response_candidates, upsert_o
 from matchlake.plans.responses import staging_tables
 from matchlake.plans.warehouse import materialize
 from matchlake.sources import responses as S
-from matchlake.sources.windowed import HttpTransport, Window
+from matchlake.sources.windowed import HttpTransport, Window, fetch_feed, record_replies
 
 #: Columns of a landed reply.
 REPLY = ("response_id bigint, window_id bigint, league_id bigint, date_from string, date_to string, "
@@ -119,6 +119,13 @@ def fetch_land_load(spark: SparkSession, root: str) -> DataFrame:
     return fetch_and_load(spark, read_plan(spark, root), replay(read_responses(spark, root)), run_dir(spark, "fetch_land_load"))
 
 
+def feed_windowed_source(spark: SparkSession, root: str) -> DataFrame:
+    """Records of all planned windows, each fetched by a task of its own from the replies recorded for it."""
+    replies = record_replies(read_responses(spark, root), run_dir(spark, "replies"))
+    return fetch_feed(spark, f"{root.rstrip('/')}/fetch_plan.parquet", replies).select(
+        "window_id", "response_id", "element_index", "match_id", "league_id", "match_date", "record")
+
+
 # What to fetch next ------------------------------------------------------------------------------
 
 

@@ -100,10 +100,14 @@ def export_reports(spark: SparkSession, reports: dict[str, DataFrame], target: s
 
 
 def _feed_models(spark: SparkSession, root: str, job: str) -> tuple[dict[str, DataFrame], str]:
-    """Models over the landed feed's current records, written once as a table and shared."""
+    """Models over the landed feed's current records.
+
+    The records, and the two models that several reports read, are written once as tables and shared.
+    """
     folder = run_dir(spark, job)
     current = materialize(spark, current_feed(spark, root), f"{folder}/_current")
-    return M.build_models(current), folder
+    models = M.build_models(current)
+    return models | {n: materialize(spark, models[n], f"{folder}/_{n}") for n in ("fact_matches", "dim_teams")}, folder
 
 
 def analytics_reports_export(spark: SparkSession, root: str) -> DataFrame:

@@ -52,10 +52,10 @@ class Reply:
 
 
 class ReplayTransport:
-    """Answers a window with the responses recorded for it, in request order.
+    """Answers a window with the replies recorded for it, in request order.
 
-    ``path`` is a Parquet table shaped like ``api_responses``; each executor
-    reads only the rows of its own window.
+    ``path`` is a folder written by :func:`record_replies`; a window opens only
+    the files of its own replies.
     """
 
     def __init__(self, path: str):
@@ -63,16 +63,29 @@ class ReplayTransport:
 
     def tries(self, window: Window) -> Iterator[Reply]:
         import pyarrow.dataset as ds
+        from pyarrow import fs
 
-        t = ds.dataset(self.path, format="parquet").to_table(
+        files, path = fs.FileSystem.from_uri(f"{self.path}/window_id={window.window_id}")
+        if files.get_file_info(path).type == fs.FileType.NotFound:
+            return
+        t = ds.dataset(path, format="parquet", filesystem=files).to_table(
             columns=["response_id", "requested_at", "status_code", "body"],
-            filter=ds.field("window_id") == window.window_id,
         ).sort_by([("requested_at", "ascending"), ("response_id", "ascending")])
         for rid, status, body in zip(t["response_id"].to_pylist(), t["status_code"].to_pylist(),
                                      t["body"].to_pylist()):
             yield Reply(rid, status, body)
 
 
+def record_replies(responses: DataFrame, path: str) -> ReplayTransport:
+    """Write ``responses`` to ``path`` with a folder for each window, and return the transport that replays them.
+
+    A window with very many replies is written by several tasks.
+    """
+    responses.select("window_id", "response_id", "requested_at", "status_code", "body").hint(
+        "rebalance", "window_id").write.partitionBy("window_id").parquet(path)
+    return ReplayTransport(path)
+
+
 class HttpTransport:
     """GET requests to a feed endpoint, retried until one is accepted.
 
@@ -194,10 +207,3 @@ def fetch_feed(spark: SparkSession, plan_path: str, transport) -> DataFrame:
     raw = spark.read.format(cls.name()).option("plan", plan_path).load()
     rec = F.try_parse_json("record_json")
     return raw.withColumn("record", F.try_variant_get(rec, "$", S.schema.record_ddl()))
-
-
-def feed_windowed_source(spark: SparkSession, root: str) -> DataFrame:
-    """Fetch the plan's windows by replaying the recorded responses of each window."""
-    root = root.rstrip("/")
-    df = fetch_feed(spark, f"{root}/fetch_plan.parquet", ReplayTransport(f"{root}/api_responses.parquet"))
-    return df.select("window_id", "response_id", "element_index", "match_id", "league_id", "match_date", "record")

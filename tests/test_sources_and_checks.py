@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from matchlake.operators import models as M
 from matchlake.operators import reports as R
 from matchlake.operators.current import current_records
-from matchlake.plans import loads, responses
-from matchlake.sources import windowed as W
+from matchlake.plans import fetching, loads, responses
+from matchlake.sources import windowed
 from tests.season import feed, records
 
 RESPONSES_DDL = ("response_id bigint, window_id bigint, league_id bigint, date_from string, date_to string, "
@@ -34,16 +34,25 @@ def test_windowed_source_retries_and_fails_a_window_without_accepted_try(spark,
             (3, 11, 152, "a", "b", _t(3), 200, '{"error": 1}')]
     plan = [(10, 152, "a", "b"), (12, 152, "a", "b")]
     _folder(spark, f"{scratch}/good", rows[:2], plan)
-    df = W.feed_windowed_source(spark, f"{scratch}/good")
+    df = fetching.feed_windowed_source(spark, f"{scratch}/good")
     got = sorted((r.window_id, r.response_id, r.element_index, r.match_id, r.league_id, r.match_date)
                  for r in df.collect())
     assert got == [(10, 2, 0, "1", "152", "2023-01-01"), (10, 2, 1, "2", "152", "")]
     _folder(spark, f"{scratch}/bad", rows, [(10, 152, "a", "b"), (11, 152, "a", "b")])
     with pytest.raises(Exception) as err:
-        W.feed_windowed_source(spark, f"{scratch}/bad").collect()
+        fetching.feed_windowed_source(spark, f"{scratch}/bad").collect()
     assert "window 11" in str(err.value)
 
 
+def test_a_window_opens_only_its_own_replies(spark, scratch):
+    rows = [(i, i % 3, 152, "a", "b", _t(9 - i), 200, str(i)) for i in range(9)]
+    transport = windowed.record_replies(spark.createDataFrame(rows, RESPONSES_DDL), f"{scratch}/replies")
+    window = windowed.Window(1, 152, "a", "b")
+    assert [r.response_id for r in transport.tries(window)] == [7, 4, 1]
+    files = spark.read.parquet(f"{scratch}/replies/window_id=1")
+    assert files.count() == 3 and list(transport.tries(windowed.Window(5, 152, "a", "b"))) == []
+
+
 def test_cast_checks_and_drift_on_made_up_records(spark, scratch):
     recs = [  # made-up records with a bad round, time and date
         {"match_id": "1", "match_round": "Final", "match_time": "25:61", "match_date": "2022-02-30",
