@@ -25,14 +25,6 @@ CSV_OPTIONS = {
 }
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true"}
 
-REPORT_NAMES = ("league_table", "away_goals", "referee_cards", "top_scorers")
-REPORT_ORDER = {  # columns that order each report's rows
-    "league_table": ["position"],
-    "away_goals": None,
-    "referee_cards": None,
-    "top_scorers": None,
-}
-
 
 def transform(spark: SparkSession, current: DataFrame, target: str) -> dict[str, DataFrame]:
     """Build the seven models from ``current`` and replace each table under ``target``.
