@@ -3,7 +3,7 @@
 import json
 
 from matchlake.plans import loads
-from tests.season import feed
+from tests.season import feed, records
 
 
 def _table_folder(spark, scratch: str) -> str:
@@ -34,3 +34,12 @@ def test_snapshot_merges_move_no_nested_lists(spark, scratch, monkeypatch):
     assert merges == [set()] * 4
     state = {r["match_id"]: (r["source"], r["home_score"]) for r in rows}
     assert len(rows) == 6 and state["101"] == ("response", "3") and state["102"] == ("feed", "1")
+
+
+def test_incremental_append_writes_down_only_keys_before_it_appends(spark, scratch, monkeypatch):
+    written, cut = [], loads.cut_lineage
+    monkeypatch.setattr(loads, "cut_lineage", lambda df: written.append(df.columns) or cut(df))
+    rows = feed(spark, records() + records()[:2])
+    assert loads.incremental_append(spark, rows, f"{scratch}/matches", ["batch_id"]) == 8
+    assert loads.incremental_append(spark, rows, f"{scratch}/matches", ["batch_id"]) == 0
+    assert written == [["_k", "_first"]] * 2
