@@ -3,6 +3,7 @@
 import json
 
 from matchlake.plans import loads
+from matchlake.sources import responses as S
 from tests.season import feed, records
 
 
@@ -43,3 +44,9 @@ def test_incremental_append_writes_down_only_keys_before_it_appends(spark, scrat
     assert loads.incremental_append(spark, rows, f"{scratch}/matches", ["batch_id"]) == 8
     assert loads.incremental_append(spark, rows, f"{scratch}/matches", ["batch_id"]) == 0
     assert written == [["_k", "_first"]] * 2
+
+
+def test_decoding_parses_a_body_in_one_place(spark, scratch):
+    decoded = S.decode_records(S.classify_responses(spark.read.parquet(f"{_table_folder(spark, scratch)}/api_responses.parquet")))
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" not in plan.split("Generate", 1)[1]
