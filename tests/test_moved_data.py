@@ -50,3 +50,10 @@ def test_decoding_parses_a_body_in_one_place(spark, scratch):
     decoded = S.decode_records(S.classify_responses(spark.read.parquet(f"{_table_folder(spark, scratch)}/api_responses.parquet")))
     plan = decoded._jdf.queryExecution().optimizedPlan().toString()
     assert "Filter" not in plan.split("Generate", 1)[1]
+
+
+def test_fact_refresh_merges_carry_coaches_only(spark, scratch, monkeypatch):
+    root, rows = _table_folder(spark, scratch), []
+    merges = _stored(monkeypatch, lambda: rows.extend(loads.warehouse_incremental_refresh(spark, root).collect()))
+    assert merges == [{"lineup"}] * 2
+    assert [tuple(r) for r in rows] == [(152, "2022/2023", 6)]
