@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,16 @@ def test_planted_faults_in_the_warehouse_are_found(spark):
         flag_failures(integrity_tests(tables))
 
 
+def test_integrity_tests_shuffle_ids_once_and_compare_them_as_integers(spark):
+    tables = M.build_models(feed(spark))
+    for team, failed in (("01", 0), (" 1", 0), ("one", 2)):
+        tables["dim_coaches"] = tables["dim_coaches"].withColumn("last_known_team_id", F.lit(team))
+        found = integrity_tests(tables).where("table_name = 'dim_coaches' AND column_name = 'last_known_team_id'")
+        assert [tuple(r)[3:] for r in found.collect()] == [(2, failed)]
+    plan = integrity_tests(tables)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\([^)]*\bid#", plan)) == 1
+
+
 def test_nightly_run_reports_what_moved_and_then_nothing(spark, scratch):
     landed = [r for r in records() if r["match_id"] != "106"]
     loads.upsert(spark, f"{scratch}/state", loads.feed_candidates(feed(spark, landed)))
